@@ -213,23 +213,28 @@ def snapshot_diff(accepted_days: DataFrame, dates: DataFrame | None = None) -> D
         F.lag("snapshot_date").over(Window.orderBy("snapshot_date")).alias("prev_d"),
     ).where(F.col("prev_d").isNotNull())
     cols = ["zone_bk_location_id", *ATTRS]
-    new_side = accepted_days.select(F.col("snapshot_date").alias("d"), *[F.col(c).alias(f"n_{c}") for c in cols], F.lit(True).alias("_in_new"))
-    new_side = new_side.join(F.broadcast(pairs), "d")
-    old_side = accepted_days.select(F.col("snapshot_date").alias("prev_d"), *[F.col(c).alias(f"o_{c}") for c in cols], F.lit(True).alias("_in_old"))
-    old_side = old_side.join(F.broadcast(pairs), "prev_d").drop("prev_d")
-    joined = new_side.drop("prev_d").join(
+    new_side = accepted_days.select(
+        F.col("snapshot_date").alias("n_d"), *[F.col(c).alias(f"n_{c}") for c in cols], F.lit(True).alias("_in_new")
+    ).join(F.broadcast(pairs.select(F.col("d").alias("n_d"))), "n_d", "left_semi")
+    old_side = (
+        accepted_days.select(
+            F.col("snapshot_date").alias("prev_d"), *[F.col(c).alias(f"o_{c}") for c in cols], F.lit(True).alias("_in_old")
+        )
+        .join(F.broadcast(pairs), "prev_d")
+        .select(F.col("d").alias("o_d"), *[f"o_{c}" for c in cols], "_in_old")
+    )
+    joined = new_side.join(
         old_side,
-        (new_side["d"] == old_side["d"]) & (new_side["n_zone_bk_location_id"] == old_side["o_zone_bk_location_id"]),
+        (F.col("n_d") == F.col("o_d")) & (F.col("n_zone_bk_location_id") == F.col("o_zone_bk_location_id")),
         "full",
     )
-    d = F.coalesce(new_side["d"], old_side["d"])
     change = (
         F.when(F.col("_in_old").isNull(), F.lit("new"))
         .when(F.col("_in_new").isNull(), F.lit("missing"))
         .when(~same_zone("n_", "o_"), F.lit("changed"))
     )
     return joined.select(
-        d.alias("snapshot_date"),
+        F.coalesce(F.col("n_d"), F.col("o_d")).alias("snapshot_date"),
         F.coalesce(F.col("n_zone_bk_location_id"), F.col("o_zone_bk_location_id")).alias("zone_bk_location_id"),
         change.alias("change_type"),
         F.col("o_zone_name").alias("old_zone_name"),

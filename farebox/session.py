@@ -43,3 +43,34 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder below the shared folder for one run's outputs."""
     return f"{shared_dir(spark)}/farebox/{label}-{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per application.
+
+    Operators that run Python on executors (``mapInPandas``, stateful
+    streaming functions) call this.  It zips the package on the driver and
+    adds it with ``addPyFile``, which Spark distributes to every executor; a
+    deployment that already installs the package on executors (or passes it
+    with ``--py-files``) loses nothing by it.
+    """
+    import os
+    import tempfile
+    import zipfile
+    from pathlib import Path
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import farebox
+
+    root = Path(farebox.__file__).parent
+    target = os.path.join(tempfile.mkdtemp(prefix="farebox-pyfiles-"), "farebox.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        for p in sorted(root.rglob("*.py")):
+            z.write(p, p.relative_to(root.parent).as_posix())
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)
