@@ -287,15 +287,10 @@ def fold_sorted_rows(rows: Iterable) -> Iterator[dict]:
         yield from fold.finish()
 
 
-_NULLABLE_DTYPES = {
-    **{f.name: "Int32" for f in _FOLD_SCHEMA.fields if isinstance(f.dataType, T.IntegerType)},
-    **{f.name: "Int64" for f in _FOLD_SCHEMA.fields if isinstance(f.dataType, T.LongType)},
-    **{f.name: "boolean" for f in _FOLD_SCHEMA.fields if isinstance(f.dataType, T.BooleanType)},
-}
-
-
 def _frame(events: list[dict]) -> pd.DataFrame:
-    return pd.DataFrame(events, columns=_FOLD_FIELDS).astype(_NULLABLE_DTYPES)
+    # Object columns keep Python ints, bools and None as they are, so Arrow
+    # converts them to the declared nullable types without float detours.
+    return pd.DataFrame({f: pd.Series([e.get(f) for e in events], dtype=object) for f in _FOLD_FIELDS})
 
 
 def _fold_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
