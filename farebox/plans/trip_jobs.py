@@ -13,7 +13,7 @@ from farebox.operators import audit, enrich, history, quality, trips
 from farebox.schemas import RAW_TRIPS
 from farebox.session import new_work_dir
 from farebox.sources import sinks
-from farebox.sources.tables import read_declared, read_table
+from farebox.sources.tables import read_declared, read_table, spread_small_scan
 
 # Names under which the trip layers are published for SQL users.
 STAGING_VIEW = "stg_yellow_trips"
@@ -48,7 +48,7 @@ def curated_load_job(
     in all (curated, quarantine) rather than once per output.  Each output is
     replaced on a rerun, so the same input never leaves rows twice.
     """
-    raw = read_declared(spark, raw_path, RAW_TRIPS)
+    raw = spread_small_scan(read_declared(spark, raw_path, RAW_TRIPS))
     staged = trips.stage_trips(raw)
     clean = trips.clean_trips(staged)
     zones = enrich.bounded_broadcast(enrich.resolve_golden(crosswalk, golden))
@@ -128,7 +128,7 @@ def checkpoints(
 
 def run_checkpoints(spark: SparkSession, base_dir: str) -> DataFrame:
     return checkpoints(
-        trips.stage_trips(read_table(spark, base_dir, "taxi_trips_raw")),
+        trips.stage_trips(spread_small_scan(read_table(spark, base_dir, "taxi_trips_raw"))),
         read_table(spark, base_dir, "zone_history"),
         read_table(spark, base_dir, "version_audit"),
     )

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farebox.operators import approx, enrich, quality, reports, trips
 from farebox.operators.snapshot import normalize_lookup
-from farebox.sources.tables import read_table
+from farebox.sources.tables import read_table, spread_small_scan
 
 
 def raw_trips(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "taxi_trips_raw")
+    return spread_small_scan(read_table(spark, base_dir, "taxi_trips_raw"))
 
 
 def staged(spark: SparkSession, base_dir: str) -> DataFrame:
