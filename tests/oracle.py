@@ -38,7 +38,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, pd.Timestamp):
         if v is pd.NaT:
             return None
@@ -70,6 +70,25 @@ def arrow_rows(table) -> Counter:
     return Counter(tuple(_norm(r[c]) for c in cols) for r in table.to_pylist())
 
 
+def _sort_key(row):
+    return tuple((0, "") if v is None else (1, f"{v:.6g}") if isinstance(v, float) else (1, repr(v)) for v in row)
+
+
+def _same_value(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, (int, float)) or isinstance(y, float) and isinstance(x, (int, float)):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_same_value(p, q) for p, q in zip(x, y))
+    return x == y
+
+
+def _close(a: Counter, b: Counter) -> bool:
+    """Equal as multisets when floats may differ in their last bits."""
+    left = sorted(a.elements(), key=_sort_key)
+    right = sorted(b.elements(), key=_sort_key)
+    return len(left) == len(right) and all(_same_value(x, y) for x, y in zip(left, right))
+
+
 def compare(spark_df, sql: str, base_dir: str) -> tuple[bool, str]:
     """True when the Spark result and the SQL result hold the same rows."""
     expected = duckdb_frame(sql, base_dir)
@@ -77,7 +96,7 @@ def compare(spark_df, sql: str, base_dir: str) -> tuple[bool, str]:
     if list(got.columns) != list(expected.column_names):
         return False, f"columns differ: {list(got.columns)} vs {list(expected.column_names)}"
     a, b = rows_of(got), arrow_rows(expected)
-    if a == b:
+    if a == b or _close(a, b):
         return True, f"{sum(a.values())} rows"
     extra, missing = a - b, b - a
     return False, (
