@@ -29,10 +29,16 @@ AMOUNT_RANGE = Rule("amount_range", lambda: F.col("total_amount").between(-50, 1
 TRIP_RULES: tuple[Rule, ...] = (TIME_ORDER, DISTANCE_RANGE, AMOUNT_RANGE)
 
 
-def all_pass(rules: Sequence[Rule] = TRIP_RULES) -> Column:
-    cond = F.lit(True)
-    for r in rules:
-        cond = cond & r.passes()
+def keep_condition(rules: Sequence[Rule] = TRIP_RULES) -> Column:
+    """Filter condition keeping rows that pass every rule.
+
+    In a filter a NULL predicate already drops the row, so the plain
+    predicates are used: their range comparisons can reach the Parquet scan
+    as pushed filters and skip row groups by their statistics.
+    """
+    cond = rules[0].predicate()
+    for r in rules[1:]:
+        cond = cond & r.predicate()
     return cond
 
 

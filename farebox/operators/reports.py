@@ -164,13 +164,16 @@ def out_of_period(staged: DataFrame, period_start="2024-03-01 00:00:00", period_
 def location_skew(clean: DataFrame) -> DataFrame:
     """Trips per pickup location, share of all clean trips and rank.
 
-    Ranking is distributed: locations are ranked inside their tie group
-    (partitioned by trip count), and each tie group is offset by the number of
-    locations with more trips.  That offset comes from a table with one row per
-    distinct trip count, which holds at most about sqrt(2 * trips) rows, so its
-    global running sum is cheap and bounded.  The total is a scalar subquery.
+    The per-location counts (one row per location) are computed once and cut
+    from the trip lineage with ``checkpoint`` into the shared checkpoint
+    folder, so the trip table is scanned once although the counts feed three
+    steps.  Ranking is distributed: locations are ranked inside their tie
+    group (partitioned by trip count), and each group is offset by the number
+    of locations with more trips.  That offset comes from a table with one row
+    per distinct trip count, at most about sqrt(2 * trips) rows, so its global
+    running sum is cheap and bounded.  The total is a scalar subquery.
     """
-    counts = clean.groupBy("PULocationID").agg(F.count(F.lit(1)).alias("trips"))
+    counts = clean.groupBy("PULocationID").agg(F.count(F.lit(1)).alias("trips")).checkpoint(eager=True)
     levels = counts.groupBy("trips").agg(F.count(F.lit(1)).alias("_at_level"))
     by_level = Window.orderBy(F.col("trips").desc()).rowsBetween(Window.unboundedPreceding, -1)
     levels = levels.select("trips", F.coalesce(F.sum("_at_level").over(by_level), F.lit(0)).alias("_above"))

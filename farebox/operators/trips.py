@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions.rules import TRIP_RULES, all_pass
+from farebox.functions.rules import TRIP_RULES, keep_condition
 from farebox.functions.times import meter_time, minutes_between
 from farebox.schemas import RAW_TRIPS, STAGED_COLUMNS
 
@@ -14,11 +14,26 @@ def stage_trips(raw: DataFrame) -> DataFrame:
     """Type raw trip rows: parse the two meter time texts, drop no row.
 
     Unreadable times become NULL; every other column is copied unchanged.
+
+    The two timestamps come out of a one-row generator (``inline`` of a
+    one-element array).  Later filters on them, such as the cleaning rules,
+    then read the parsed values; through a plain projection Catalyst would
+    push such filters down by substituting the parsing expressions, and the
+    text would be parsed twice per row.  Filters on the other columns still
+    reach the Parquet scan.
     """
-    return raw.select(
+    parsed = F.inline(
+        F.array(
+            F.struct(
+                meter_time("tpep_pickup_datetime").alias("pickup_ts"),
+                meter_time("tpep_dropoff_datetime").alias("dropoff_ts"),
+            )
+        )
+    )
+    return raw.select(*[c for c in raw.columns if c in STAGED_COLUMNS], parsed).select(
         "VendorID",
-        meter_time("tpep_pickup_datetime").alias("pickup_ts"),
-        meter_time("tpep_dropoff_datetime").alias("dropoff_ts"),
+        "pickup_ts",
+        "dropoff_ts",
         "passenger_count",
         "trip_distance",
         "RatecodeID",
@@ -34,7 +49,7 @@ def stage_trips(raw: DataFrame) -> DataFrame:
 
 def clean_trips(staged: DataFrame, rules=TRIP_RULES) -> DataFrame:
     """Keep staged trips that pass every cleaning rule and add ``trip_minutes``."""
-    return staged.where(all_pass(rules)).withColumn("trip_minutes", minutes_between("pickup_ts", "dropoff_ts"))
+    return staged.where(keep_condition(rules)).withColumn("trip_minutes", minutes_between("pickup_ts", "dropoff_ts"))
 
 
 def dedup_trips(staged: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.functions.rules import TRIP_RULES
+from farebox.functions.times import floor_div, micros_between, ntz_literal
 from farebox.operators import audit, enrich, history, quality, trips
 from farebox.schemas import RAW_TRIPS
 from farebox.session import new_work_dir
@@ -101,29 +102,39 @@ def checkpoints(
     """One row per governance checkpoint, plus ``all``: passed when every other passed.
 
     Rows: freshness (lag seconds), the three rule pass rates, pending approvals
-    (count) and audit completeness (missing audit actions).  Each input is
-    aggregated to a few rows before the rows are combined.
+    (count) and audit completeness (missing audit actions).  The trip table is
+    read once: freshness and all rates come from one aggregate.  The history
+    counts enter that aggregate's single row as scalar subqueries, and the
+    seven rows are unpivoted from it.
     """
-    fresh = quality.gate_freshness(staged, as_of_trips, max_lag_hours).select(
-        F.lit("freshness").alias("checkpoint"), F.col("lag_seconds").cast("double").alias("value"), "passed"
-    )
-    rates = quality.gate_quality(staged, min_rate).select(
-        F.col("rule").alias("checkpoint"), F.col("pass_rate").alias("value"), "passed"
-    )
-    pending = history.pending_approvals(zone_history, as_of_history).agg(F.count(F.lit(1)).alias("n")).select(
-        F.lit("pending_approvals").alias("checkpoint"), F.col("n").cast("double").alias("value"), (F.col("n") == 0).alias("passed")
-    )
+    ref = ntz_literal(as_of_trips)
+    pending = history.pending_approvals(zone_history, as_of_history).agg(F.count(F.lit(1))).scalar()
     missing = (
         audit.reconcile(zone_history, version_audit)
         .where(F.col("issue") == "missing_audit")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(F.lit("audit_complete").alias("checkpoint"), F.col("n").cast("double").alias("value"), (F.col("n") == 0).alias("passed"))
+        .agg(F.count(F.lit(1)))
+        .scalar()
     )
-    six = fresh.unionByName(rates).unionByName(pending).unionByName(missing)
-    every = six.agg(F.bool_and("passed").alias("passed")).select(
-        F.lit("all").alias("checkpoint"), F.lit(None).cast("double").alias("value"), "passed"
+    sums = [F.sum(F.when(r.passes(), 1).otherwise(0)).cast("long").alias(r.name) for r in TRIP_RULES]
+    one = staged.agg(
+        F.count(F.lit(1)).alias("_total"),
+        F.max(F.when(F.col("pickup_ts") <= ref, F.col("pickup_ts"))).alias("_newest"),
+        *sums,
     )
-    return six.unionByName(every)
+    lag = floor_div(micros_between(F.col("_newest"), ref), 1_000_000)
+    fresh_ok = F.coalesce(lag <= F.lit(float(max_lag_hours) * 3600), F.lit(False))
+    rows = [("freshness", lag.cast("double"), fresh_ok)]
+    for r in TRIP_RULES:
+        rate = F.try_divide(F.col(r.name).cast("double"), F.col("_total").cast("double"))
+        rows.append((r.name, rate, F.coalesce(rate >= F.lit(float(min_rate)), F.lit(False))))
+    rows.append(("pending_approvals", pending.cast("double"), pending == 0))
+    rows.append(("audit_complete", missing.cast("double"), missing == 0))
+    every = rows[0][2]
+    for _, _, ok in rows[1:]:
+        every = every & ok
+    rows.append(("all", F.lit(None).cast("double"), every))
+    table = F.array(*[F.struct(F.lit(n).alias("checkpoint"), v.alias("value"), ok.alias("passed")) for n, v, ok in rows])
+    return one.select(F.inline(table))
 
 
 def run_checkpoints(spark: SparkSession, base_dir: str) -> DataFrame:
