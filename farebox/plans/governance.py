@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.operators import audit, governed, history
-from farebox.schemas import AUDIT_COLUMNS, GOVERNED_HISTORY, VERSION_AUDIT, ZONE_COMMANDS
+from farebox.schemas import AUDIT_COLUMNS, GOVERNED_HISTORY, ZONE_COMMANDS
 from farebox.session import new_work_dir
 from farebox.sources import sinks
 from farebox.sources.tables import read_table
@@ -77,30 +77,31 @@ def command_apply_job(
       location; the input history is never overwritten, so a stopped run
       leaves it readable and unchanged.
     * Audit rows are appended to ``audit_path`` after anti-joining on their
-      deterministic ids, so a restart adds no audit row twice.
+      deterministic ids, and applied sequence numbers after anti-joining on
+      ``seq``.
     * Rejected commands are written to ``out_dir/rejects``.
 
-    History and audit are separate writes, not one transaction: readers take
-    the history at ``out_dir/history`` only once the job returns.
+    Rerunning the job with the same inputs and ``out_dir`` after a stop
+    resumes it: outputs already committed are kept, a partial one is
+    rewritten, and the anti-joins keep appended rows from repeating.  History
+    and audit are separate commits, not one transaction: readers take the
+    history at ``out_dir/history`` once the job returns.
     """
     hist = spark.read.schema(GOVERNED_HISTORY).parquet(history_path)
     cmds = spark.read.schema(ZONE_COMMANDS).parquet(commands_path)
-    if applied_seq_path and sinks.path_exists(spark, applied_seq_path):
+    if applied_seq_path and sinks.path_exists(spark, f"{applied_seq_path}/_SUCCESS"):
         seen = spark.read.parquet(applied_seq_path).select("seq")
         cmds = cmds.join(seen, "seq", "left_anti")
     result = governed.apply_commands(hist, cmds)
     paths = {"history": f"{out_dir}/history", "rejects": f"{out_dir}/rejects"}
-    sinks.write_new(result.history, paths["history"])
-    sinks.write_new(result.rejects, paths["rejects"])
+    for name, df in (("history", result.history), ("rejects", result.rejects)):
+        if not sinks.path_exists(spark, f"{paths[name]}/_SUCCESS"):
+            sinks.overwrite(df, paths[name])
     audit_out = audit_path or f"{out_dir}/audit"
-    new_audit = result.audit
-    if sinks.path_exists(spark, audit_out):
-        have = spark.read.schema(VERSION_AUDIT).parquet(audit_out).select("audit_id")
-        new_audit = new_audit.join(have, "audit_id", "left_anti")
-    sinks.append(new_audit.select(*AUDIT_COLUMNS), audit_out)
+    sinks.append_new(spark, result.audit.select(*AUDIT_COLUMNS), audit_out, "audit_id")
     paths["audit"] = audit_out
     if applied_seq_path:
-        sinks.append(cmds.select("seq").distinct(), applied_seq_path)
+        sinks.append_new(spark, cmds.select("seq").distinct(), applied_seq_path, "seq")
         paths["applied_seq"] = applied_seq_path
     return paths
 

@@ -25,6 +25,17 @@ def append(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     df.write.mode("append").format(fmt).save(path)
 
 
+def append_new(spark: SparkSession, df: DataFrame, path: str, key: str, fmt: str = "parquet") -> None:
+    """Append the rows of ``df`` whose ``key`` is not yet in the table at ``path``.
+
+    With deterministic keys this makes a retried append add nothing twice.
+    """
+    if path_exists(spark, f"{path}/_SUCCESS") or path_exists(spark, path):
+        have = spark.read.format(fmt).load(path).select(key)
+        df = df.join(have, key, "left_anti")
+    append(df, path, fmt)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists, through the Hadoop file system of the session."""
     jvm = spark.sparkContext._jvm

@@ -63,15 +63,8 @@ def start_command_apply(
             result = governed.apply_commands(history, batch)
             hist_path = f"{out_dir}/history/epoch={epoch_id}"
             sinks.overwrite(result.history, hist_path)
-            audit_path, rejects_path = f"{out_dir}/audit", f"{out_dir}/rejects"
-            new_audit = result.audit.select(*AUDIT_COLUMNS)
-            if sinks.path_exists(spark, audit_path):
-                new_audit = new_audit.join(spark.read.parquet(audit_path).select("audit_id"), "audit_id", "left_anti")
-            sinks.append(new_audit, audit_path)
-            new_rejects = result.rejects
-            if sinks.path_exists(spark, rejects_path):
-                new_rejects = new_rejects.join(spark.read.parquet(rejects_path).select("seq"), "seq", "left_anti")
-            sinks.append(new_rejects, rejects_path)
+            sinks.append_new(spark, result.audit.select(*AUDIT_COLUMNS), f"{out_dir}/audit", "audit_id")
+            sinks.append_new(spark, result.rejects, f"{out_dir}/rejects", "seq")
             manifest = spark.createDataFrame([(int(epoch_id), hist_path)], _MANIFEST)
             sinks.append(manifest, f"{out_dir}/manifest")
         finally:

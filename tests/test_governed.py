@@ -160,3 +160,23 @@ def test_rejections_and_edge_commands(spark):
     assert key7[1]["updated_by"] == "c" and key7[1]["is_current"] is False
     assert key7[2]["zone_name"] == "Harbor" and key7[2]["rollback_of_version"] == 1 and key7[2]["is_current"]
     assert result.audit.count() == 1
+
+
+def test_command_job_resumes_without_repeating_rows(spark, small_dir, scratch):
+    from farebox.plans import governance
+
+    hist = f"{small_dir}/zone_history.parquet"
+    cmds = f"{small_dir}/zone_commands.parquet"
+    out = f"{scratch}/run"
+    first = governance.command_apply_job(spark, hist, cmds, out, applied_seq_path=f"{scratch}/seen")
+    audit_rows = spark.read.parquet(first["audit"]).count()
+    # Rerun in the same folder, as after a stop: nothing is added twice.
+    again = governance.command_apply_job(spark, hist, cmds, out, applied_seq_path=f"{scratch}/seen")
+    assert spark.read.parquet(again["audit"]).count() == audit_rows
+    seqs = spark.read.parquet(again["applied_seq"])
+    assert seqs.count() == seqs.distinct().count()
+    # A later run on the new history skips every command already applied.
+    later = governance.command_apply_job(spark, first["history"], cmds, f"{scratch}/later", first["audit"], f"{scratch}/seen")
+    h1, h2 = spark.read.parquet(first["history"]), spark.read.parquet(later["history"])
+    assert h1.exceptAll(h2).count() == 0 and h2.exceptAll(h1).count() == 0
+    assert spark.read.parquet(later["audit"]).count() == audit_rows
