@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.times import floor_div, instant_literal, utc_month_start
@@ -209,3 +209,42 @@ def version_lookup(history: DataFrame, commands: DataFrame) -> DataFrame:
         F.col("h_sk_zone_id").isNotNull().alias("found"),
         *[F.col(f"h_{c}").alias(c) for c in matched_cols],
     )
+
+
+def validity_breaks(history: DataFrame) -> DataFrame:
+    """Consecutive versions of a key whose validity does not join up.
+
+    Versions are ordered by version number (then start).  ``gap``: a closed
+    version ends before the next one starts.  ``overlap``: a version is still
+    open, or ends after the next one starts.  Each key's rows are ordered in
+    one window partition; a key has one row per version.
+    """
+    w = Window.partitionBy("zone_bk_location_id").orderBy("version", "effective_from_ts")
+    nxt = history.select(
+        "zone_bk_location_id",
+        "version",
+        "effective_to_ts",
+        F.lead("version").over(w).alias("next_version"),
+        F.lead("effective_from_ts").over(w).alias("next_from_ts"),
+    ).where(F.col("next_from_ts").isNotNull())
+    issue = (
+        F.when(F.col("effective_to_ts").isNull() | (F.col("effective_to_ts") > F.col("next_from_ts")), F.lit("overlap"))
+        .when(F.col("effective_to_ts") < F.col("next_from_ts"), F.lit("gap"))
+    )
+    return nxt.select(
+        "zone_bk_location_id", "version", "next_version", "effective_to_ts", "next_from_ts", issue.alias("issue")
+    ).where(F.col("issue").isNotNull())
+
+
+def approval_latency(history: DataFrame) -> DataFrame:
+    """Approvals per approver and UTC month, with hours from creation to approval."""
+    hours = (F.unix_micros("approved_at") - F.unix_micros("created_at")).cast("double") / F.lit(3_600_000_000.0)
+    return (
+        history.where(F.col("approved_at").isNotNull())
+        .groupBy("approved_by", utc_month_start("approved_at").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("approvals"),
+            F.avg(hours).alias("avg_hours"),
+            F.max(hours).alias("max_hours"),
+        )
+    )

@@ -29,6 +29,15 @@ def zone_daily(enriched: DataFrame) -> DataFrame:
     )
 
 
+def zone_daily_versioned(versioned: DataFrame) -> DataFrame:
+    """Trips and revenue per pickup day and pickup zone, named by the version valid at pickup."""
+    return (
+        versioned.withColumn("pickup_date", F.to_date("pickup_ts"))
+        .groupBy("pickup_date", "pickup_borough", "pickup_zone", "pickup_version")
+        .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"))
+    )
+
+
 def borough_flows(enriched: DataFrame) -> DataFrame:
     """Origin-destination matrix of boroughs: trips, revenue and mean distance."""
     return enriched.groupBy("pickup_borough", "dropoff_borough").agg(

@@ -158,6 +158,14 @@ def audit_details_flatten(spark: SparkSession, base_dir: str) -> DataFrame:
     return audit.flatten_details(read_table(spark, base_dir, "version_audit"))
 
 
+def zone_history_overlaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    return history.validity_breaks(_history(spark, base_dir))
+
+
+def mdm_approval_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    return history.approval_latency(_history(spark, base_dir))
+
+
 def commands_seen(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct command sequence numbers of the log (used to skip redeliveries)."""
     return _commands(spark, base_dir).select(F.col("seq")).distinct()

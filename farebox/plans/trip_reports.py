@@ -63,6 +63,10 @@ def trips_point_in_time_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
     return enrich.point_in_time_enrich(clean(spark, base_dir), read_table(spark, base_dir, "zone_history"))
 
 
+def trips_zone_point_in_time_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.zone_daily_versioned(trips_point_in_time_enrich(spark, base_dir))
+
+
 def trips_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     return trips.dedup_trips(staged(spark, base_dir))
 
