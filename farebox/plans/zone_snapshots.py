@@ -133,18 +133,20 @@ def snapshot_refresh_job(
 def scd2_snapshot_refresh(spark: SparkSession, base_dir: str, snapshot_date=None) -> DataFrame:
     """Run the daily job for one day (default the latest) on the history of all earlier days.
 
-    The stored history of the earlier days is built by running the same job
-    day after day, each writing a new history location.
+    The stored history of the earlier days is rebuilt in one set-based pass
+    (``replay``, equal to refreshing day after day) and written once; the
+    daily job then applies the chosen day to it and writes the new history.
     """
-    lookup_path = f"{base_dir}/zone_lookup_raw.parquet"
+    lookup_path = f"{base_dir.rstrip('/')}/zone_lookup_raw.parquet"
     lookup = read_declared(spark, lookup_path, ZONE_LOOKUP)
-    dates = lookup_dates(lookup)
-    target = _pick(dates, snapshot_date, -1)
+    day = _pick(lookup_dates(lookup), snapshot_date, -1)
+    if day is None:
+        return spark.createDataFrame([], SNAPSHOT_HISTORY)
     work = new_work_dir(spark, "snapshot-refresh")
+    acc = snapshot.accepted(snapshot.validate_lookup(snapshot.normalize_lookup(lookup)))
     history_path = None
-    for i, day in enumerate(d for d in dates if d <= target):
-        paths = snapshot_refresh_job(spark, lookup_path, history_path, f"{work}/run-{i}", day)
-        history_path = paths["history"]
-    if history_path is None:
-        return spark.createDataFrame([], SNAPSHOT_HISTORY)
-    return spark.read.schema(SNAPSHOT_HISTORY).parquet(history_path)
+    if acc.where(F.col("snapshot_date") < F.lit(day)).limit(1).count() > 0:
+        history_path = f"{work}/stored"
+        sinks.write_new(_history_before(acc, day), history_path)
+    paths = snapshot_refresh_job(spark, lookup_path, history_path, f"{work}/run", day)
+    return spark.read.schema(SNAPSHOT_HISTORY).parquet(paths["history"])
