@@ -80,12 +80,21 @@ _WANTED, _HISTORY, _COMMAND = 0, 1, 2
 
 @dataclass
 class GovernedResult:
-    """Outputs of one application of a command log."""
+    """Outputs of one application of a command log.
+
+    When the fold was persisted (``apply_commands(..., persist=True)``, for
+    callers that read several outputs), call ``release`` once they are written.
+    """
 
     history: DataFrame
     audit: DataFrame
     rejects: DataFrame
     outcomes: DataFrame
+    folded: DataFrame | None = None
+
+    def release(self) -> None:
+        if self.folded is not None:
+            self.folded.unpersist()
 
 
 def _blank(v):
@@ -387,14 +396,16 @@ def apply_commands(
     commands: DataFrame,
     kinds: Iterable[str] = ALL_COMMANDS,
     entity: str = ZONE_ENTITY,
-    persist: bool = True,
+    persist: bool = False,
 ) -> GovernedResult:
     """Apply a command log to a governed history.
 
     ``kinds`` restricts which command types are read from the log (the others
     are ignored, not rejected).  Returns the whole new history, the audit rows
     to append, the rejected commands with their first failing reason, and one
-    outcome row per distinct command.
+    outcome row per distinct command.  With ``persist`` the fold is kept
+    (memory and disk) so that writing several outputs folds once; release it
+    with ``GovernedResult.release``.
     """
     kinds = tuple(kinds)
     ship_package(commands.sparkSession)
@@ -531,7 +542,9 @@ def apply_commands(
         *COMMAND_COLUMNS, F.substring_index(F.col("outcome"), ":", -1).alias("reject_reason")
     )
     audit = audit_rows(outcomes, entity)
-    return GovernedResult(history=new_history, audit=audit, rejects=rejects, outcomes=outcomes)
+    return GovernedResult(
+        history=new_history, audit=audit, rejects=rejects, outcomes=outcomes, folded=folded if persist else None
+    )
 
 
 def audit_rows(outcomes: DataFrame, entity: str = ZONE_ENTITY) -> DataFrame:
@@ -542,7 +555,9 @@ def audit_rows(outcomes: DataFrame, entity: str = ZONE_ENTITY) -> DataFrame:
         .when(o == RESTORE, F.lit(ROLLBACK))
         .when(o == "approve", F.lit(APPROVE))
     )
-    key = F.coalesce(F.col("location_id"), F.col("_approved_key"))
+    # An approval is recorded under the key of the row it approves, whatever
+    # else the command carries.
+    key = F.when(o == "approve", F.col("_approved_key")).otherwise(F.col("location_id"))
     details = (
         F.when(o == CREATE, F.to_json(F.struct(F.lit(1).alias("created_version"))))
         .when(o == CHANGE, F.to_json(F.struct(F.col("closed_version"), F.col("new_version"))))

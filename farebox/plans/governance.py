@@ -92,17 +92,20 @@ def command_apply_job(
     if applied_seq_path and sinks.path_exists(spark, f"{applied_seq_path}/_SUCCESS"):
         seen = spark.read.parquet(applied_seq_path).select("seq")
         cmds = cmds.join(seen, "seq", "left_anti")
-    result = governed.apply_commands(hist, cmds)
-    paths = {"history": f"{out_dir}/history", "rejects": f"{out_dir}/rejects"}
-    for name, df in (("history", result.history), ("rejects", result.rejects)):
-        if not sinks.path_exists(spark, f"{paths[name]}/_SUCCESS"):
-            sinks.overwrite(df, paths[name])
-    audit_out = audit_path or f"{out_dir}/audit"
-    sinks.append_new(spark, result.audit.select(*AUDIT_COLUMNS), audit_out, "audit_id")
-    paths["audit"] = audit_out
-    if applied_seq_path:
-        sinks.append_new(spark, cmds.select("seq").distinct(), applied_seq_path, "seq")
-        paths["applied_seq"] = applied_seq_path
+    result = governed.apply_commands(hist, cmds, persist=True)
+    try:
+        paths = {"history": f"{out_dir}/history", "rejects": f"{out_dir}/rejects"}
+        for name, df in (("history", result.history), ("rejects", result.rejects)):
+            if not sinks.path_exists(spark, f"{paths[name]}/_SUCCESS"):
+                sinks.overwrite(df, paths[name])
+        audit_out = audit_path or f"{out_dir}/audit"
+        sinks.append_new(spark, result.audit.select(*AUDIT_COLUMNS), audit_out, "audit_id")
+        paths["audit"] = audit_out
+        if applied_seq_path:
+            sinks.append_new(spark, cmds.select("seq").distinct(), applied_seq_path, "seq")
+            paths["applied_seq"] = applied_seq_path
+    finally:
+        result.release()
     return paths
 
 

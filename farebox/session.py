@@ -11,11 +11,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(app_name: str = "farebox", cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:
+def local_session(
+    app_name: str = "farebox", cores: int | str = "*", shuffle_partitions: int = 8, driver_memory: str = "4g"
+) -> SparkSession:
     """A local session with adaptive execution, UTC session time and no UI."""
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -59,8 +59,9 @@ def start_command_apply(
         prev = current_history_path(spark, out_dir, base_history_path, before_epoch=epoch_id)
         history = spark.read.schema(GOVERNED_HISTORY).parquet(prev)
         batch = batch.select(*COMMAND_COLUMNS).persist()
+        result = None
         try:
-            result = governed.apply_commands(history, batch)
+            result = governed.apply_commands(history, batch, persist=True)
             hist_path = f"{out_dir}/history/epoch={epoch_id}"
             sinks.overwrite(result.history, hist_path)
             sinks.append_new(spark, result.audit.select(*AUDIT_COLUMNS), f"{out_dir}/audit", "audit_id")
@@ -68,6 +69,8 @@ def start_command_apply(
             manifest = spark.createDataFrame([(int(epoch_id), hist_path)], _MANIFEST)
             sinks.append(manifest, f"{out_dir}/manifest")
         finally:
+            if result is not None:
+                result.release()
             batch.unpersist()
 
     writer = commands.dropDuplicates(["seq"]).writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
