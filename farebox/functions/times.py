@@ -45,6 +45,11 @@ def ntz_as_utc_instant(ntz: Column | str) -> Column:
     return F.timestamp_micros(micros_between(ntz_literal("1970-01-01 00:00:00"), _col(ntz)))
 
 
+def utc_instant_as_ntz(instant: Column | str) -> Column:
+    """The UTC wall-clock time of an instant, as a zone-less timestamp."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(instant)), ntz_literal("1970-01-01 00:00:00"))
+
+
 def date_start_utc(day: Column | str) -> Column:
     """The instant a calendar date starts at in UTC."""
     return F.timestamp_seconds(F.unix_date(_col(day)).cast("long") * F.lit(86400))

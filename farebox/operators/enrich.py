@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.keys import location_key
-from farebox.functions.times import ntz_as_utc_instant
+from farebox.functions.times import ntz_as_utc_instant, utc_date
 from farebox.schemas import CLEAN_COLUMNS
 
 # Default bounds for broadcasting a zone side: rows and stored bytes.
@@ -100,40 +100,64 @@ def lookup_zones(lookup_day: DataFrame) -> DataFrame:
     return normalised.distinct().select("location_id", "zone_name", "borough")
 
 
-def point_in_time_enrich(clean: DataFrame, history: DataFrame) -> DataFrame:
+def point_in_time_enrich(
+    clean: DataFrame, history: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
+) -> DataFrame:
     """Name pickup and dropoff zones by the governed version valid at pickup time.
 
     A version matches location ``l`` at instant ``t`` when its key is ``l``,
     ``effective_from_ts <= t`` and ``t < effective_to_ts`` (or it is open).
-    The join is an equi-join on the key with the validity range as a residual
-    condition; overlapping versions of a damaged key multiply trips.
+    Overlapping versions of a damaged key multiply trips.
+
+    A history within the broadcast bound is joined on the location with the
+    validity range as a residual condition, without shuffling trips.  A larger
+    history is expanded to one row per version and UTC day it covers, clipped
+    to the days the trips span, and joined on (location, day) with the same
+    residual condition: both sides then shuffle by location and day, which
+    spreads a busy location over its days, and each trip meets only the
+    versions valid on its own day.
     """
-    versions = bounded_broadcast(
-        history.select(
-            F.col("zone_bk_location_id").alias("_key"),
-            F.col("effective_from_ts").alias("_from"),
-            F.col("effective_to_ts").alias("_to"),
-            "zone_name",
-            "borough",
-            "version",
-        )
+    versions = history.select(
+        F.col("zone_bk_location_id").alias("_key"),
+        F.col("effective_from_ts").alias("_from"),
+        F.col("effective_to_ts").alias("_to"),
+        "zone_name",
+        "borough",
+        "version",
     )
+    side = bounded_broadcast(versions, max_rows, max_bytes)
+    by_day = side is versions
     trips = clean.withColumn("_t", ntz_as_utc_instant("pickup_ts"))
+    if by_day:
+        trips = trips.withColumn("_day", F.to_date("pickup_ts"))
+        first_day = clean.agg(F.min(F.to_date("pickup_ts"))).scalar()
+        last_day = clean.agg(F.max(F.to_date("pickup_ts"))).scalar()
+        start = F.greatest(utc_date("_from"), first_day)
+        # The last day a version covers: the day of its last valid microsecond.
+        end = F.least(F.coalesce(utc_date(F.col("_to") - F.expr("INTERVAL 1 MICROSECOND")), last_day), last_day)
+        side = versions.where(start <= end).withColumn("_day", F.explode(F.sequence(start, end)))
     for key, prefix in (("PULocationID", "pickup"), ("DOLocationID", "dropoff")):
-        side = versions.select(
+        cols = [
             F.col("_key").alias(f"_{prefix}_key"),
             F.col("_from").alias(f"_{prefix}_from"),
             F.col("_to").alias(f"_{prefix}_to"),
             F.col("zone_name").alias(f"{prefix}_zone"),
             F.col("borough").alias(f"{prefix}_borough"),
             F.col("version").alias(f"{prefix}_version"),
-        )
+        ]
+        if by_day:
+            cols.append(F.col("_day").alias(f"_{prefix}_day"))
+        s = side.select(*cols)
         cond = (
-            (trips[key] == side[f"_{prefix}_key"])
-            & (side[f"_{prefix}_from"] <= trips["_t"])
-            & (side[f"_{prefix}_to"].isNull() | (trips["_t"] < side[f"_{prefix}_to"]))
+            (trips[key] == s[f"_{prefix}_key"])
+            & (s[f"_{prefix}_from"] <= trips["_t"])
+            & (s[f"_{prefix}_to"].isNull() | (trips["_t"] < s[f"_{prefix}_to"]))
         )
-        trips = trips.join(side, cond, "left").drop(f"_{prefix}_key", f"_{prefix}_from", f"_{prefix}_to")
+        drop = [f"_{prefix}_key", f"_{prefix}_from", f"_{prefix}_to"]
+        if by_day:
+            cond = cond & (trips["_day"] == s[f"_{prefix}_day"])
+            drop.append(f"_{prefix}_day")
+        trips = trips.join(s, cond, "left").drop(*drop)
     return trips.select(
         *CLEAN_COLUMNS,
         "pickup_zone",

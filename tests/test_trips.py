@@ -101,3 +101,13 @@ def test_stage_keeps_types_and_rows(spark, small_dir):
     assert staged.count() == raw_df.count()
     assert dict(staged.dtypes)["pickup_ts"] == "timestamp_ntz"
     assert staged.where(F.col("pickup_ts").isNull()).count() >= raw_df.where(F.col("tpep_pickup_datetime").isNull()).count()
+
+
+def test_point_in_time_day_buckets_match_the_broadcast_join(spark, odd_dir):
+    from farebox.sources.tables import read_table
+
+    clean = trips.clean_trips(trips.stage_trips(read_table(spark, odd_dir, "taxi_trips_raw")))
+    hist = read_table(spark, odd_dir, "zone_history")
+    broadcast = enrich.point_in_time_enrich(clean, hist)
+    bucketed = enrich.point_in_time_enrich(clean, hist, max_rows=0)
+    assert bucketed.exceptAll(broadcast).count() == 0 and broadcast.exceptAll(bucketed).count() == 0
