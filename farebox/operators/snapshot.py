@@ -208,6 +208,7 @@ def snapshot_diff(accepted_days: DataFrame, dates: DataFrame | None = None) -> D
     full-outer-joined with the previous day's on the key.
     """
     dates = (dates if dates is not None else accepted_days).select("snapshot_date").distinct()
+    # One row per lookup day: small by construction, so it is broadcast to both sides.
     pairs = dates.select(
         F.col("snapshot_date").alias("d"),
         F.lag("snapshot_date").over(Window.orderBy("snapshot_date")).alias("prev_d"),

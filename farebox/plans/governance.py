@@ -8,7 +8,6 @@ Functions named after a report take ``(spark, base_dir)`` and read
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from farebox.operators import audit, governed, history
 from farebox.schemas import AUDIT_COLUMNS, GOVERNED_HISTORY, ZONE_COMMANDS
@@ -167,8 +166,3 @@ def zone_history_overlaps(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def mdm_approval_latency(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.approval_latency(_history(spark, base_dir))
-
-
-def commands_seen(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct command sequence numbers of the log (used to skip redeliveries)."""
-    return _commands(spark, base_dir).select(F.col("seq")).distinct()

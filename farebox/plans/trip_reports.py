@@ -4,7 +4,9 @@ quality and reporting.  Each returns a lazy DataFrame."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from farebox.functions.rules import AMOUNT_RANGE, DISTANCE_RANGE, TIME_ORDER
 from farebox.operators import approx, enrich, quality, reports, trips
 from farebox.operators.snapshot import normalize_lookup
 from farebox.sources.tables import read_table, spread_small_scan
@@ -52,8 +54,6 @@ def trips_enriched_lookup(spark: SparkSession, base_dir: str, snapshot_date=None
     if snapshot_date is None:
         day = enrich.latest_snapshot(lookup)
     else:
-        from pyspark.sql import functions as F
-
         day = lookup.where(F.col("snapshot_date") == F.lit(snapshot_date).cast("date"))
     zones = enrich.bounded_broadcast(enrich.lookup_zones(day))
     return enrich.enrich_trips(clean(spark, base_dir), zones)
@@ -80,20 +80,14 @@ def trips_unreadable_times(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quality_time_order(spark: SparkSession, base_dir: str) -> DataFrame:
-    from farebox.functions.rules import TIME_ORDER
-
     return quality.pass_rate(staged(spark, base_dir), TIME_ORDER)
 
 
 def quality_distance_range(spark: SparkSession, base_dir: str) -> DataFrame:
-    from farebox.functions.rules import DISTANCE_RANGE
-
     return quality.pass_rate(staged(spark, base_dir), DISTANCE_RANGE)
 
 
 def quality_amount_range(spark: SparkSession, base_dir: str) -> DataFrame:
-    from farebox.functions.rules import AMOUNT_RANGE
-
     return quality.pass_rate(staged(spark, base_dir), AMOUNT_RANGE)
 
 
@@ -122,8 +116,6 @@ def gate_freshness(spark: SparkSession, base_dir: str, as_of="2024-04-01 06:00:0
 
 
 def quality_daily_pass_rates(spark: SparkSession, base_dir: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
     s = staged(spark, base_dir).withColumn("pickup_date", F.to_date("pickup_ts"))
     return quality.pass_rates(s, by=["pickup_date"])
 
