@@ -80,21 +80,12 @@ _WANTED, _HISTORY, _COMMAND = 0, 1, 2
 
 @dataclass
 class GovernedResult:
-    """Outputs of one application of a command log.
-
-    When the fold was persisted (``apply_commands(..., persist=True)``, for
-    callers that read several outputs), call ``release`` once they are written.
-    """
+    """Outputs of one application of a command log."""
 
     history: DataFrame
     audit: DataFrame
     rejects: DataFrame
     outcomes: DataFrame
-    folded: DataFrame | None = None
-
-    def release(self) -> None:
-        if self.folded is not None:
-            self.folded.unpersist()
 
 
 def _blank(v):
@@ -396,16 +387,18 @@ def apply_commands(
     commands: DataFrame,
     kinds: Iterable[str] = ALL_COMMANDS,
     entity: str = ZONE_ENTITY,
-    persist: bool = False,
 ) -> GovernedResult:
     """Apply a command log to a governed history.
 
     ``kinds`` restricts which command types are read from the log (the others
     are ignored, not rejected).  Returns the whole new history, the audit rows
     to append, the rejected commands with their first failing reason, and one
-    outcome row per distinct command.  With ``persist`` the fold is kept
-    (memory and disk) so that writing several outputs folds once; release it
-    with ``GovernedResult.release``.
+    outcome row per distinct command.
+
+    The fold runs once, eagerly: its events are checkpointed into the shared
+    checkpoint folder, which cuts the lineage (a lost executor does not force
+    a re-fold) and lets every output read the same events without holding
+    them in memory.
     """
     kinds = tuple(kinds)
     ship_package(commands.sparkSession)
@@ -420,9 +413,7 @@ def apply_commands(
     static_rejects = cmds.where(F.col("_static").isNotNull())
     valid = cmds.where(F.col("_static").isNull())
 
-    folded = _fold(history, valid.where(F.col("command").isin(UPSERT, ROLLBACK)))
-    if persist:
-        folded = folded.persist()
+    folded = _fold(history, valid.where(F.col("command").isin(UPSERT, ROLLBACK))).checkpoint(eager=True)
 
     new_rows = folded.where(F.col("etype") == "new").select(
         uuid_from(F.lit(entity), F.col("key"), F.col("version"), F.col("seq")).alias("sk_zone_id"),
@@ -542,9 +533,7 @@ def apply_commands(
         *COMMAND_COLUMNS, F.substring_index(F.col("outcome"), ":", -1).alias("reject_reason")
     )
     audit = audit_rows(outcomes, entity)
-    return GovernedResult(
-        history=new_history, audit=audit, rejects=rejects, outcomes=outcomes, folded=folded if persist else None
-    )
+    return GovernedResult(history=new_history, audit=audit, rejects=rejects, outcomes=outcomes)
 
 
 def audit_rows(outcomes: DataFrame, entity: str = ZONE_ENTITY) -> DataFrame:
