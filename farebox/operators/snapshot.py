@@ -19,6 +19,7 @@ from farebox.functions.keys import location_key
 from farebox.functions.times import date_start_utc, instant_literal
 from farebox.schemas import SNAPSHOT_COLUMNS
 
+# Actor and reason stamped on snapshot history rows unless the caller names others.
 DEFAULT_ACTOR = "scd2_delta_job"
 DEFAULT_REASON = "daily refresh"
 

@@ -156,9 +156,9 @@ def publish_if_passed_job(
     ts = run_ts or dt.datetime.now(dt.timezone.utc)
     logged = checks.select(F.lit(ts).cast("timestamp").alias("run_ts"), "checkpoint", "value", "passed").persist()
     sinks.append(logged, run_log_path)
-    verdict = logged.where(F.col("checkpoint") == "all").select("passed").first()
+    all_row = logged.where(F.col("checkpoint") == "all").select("passed").first()
     logged.unpersist()
-    ok = bool(verdict and verdict[0])
+    ok = bool(all_row and all_row[0])
     if ok:
         sinks.overwrite(spark.read.parquet(curated_path), publish_path)
     return ok
