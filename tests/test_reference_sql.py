@@ -7,7 +7,7 @@ import pytest
 
 import farebox
 from farebox.plans import governance, streams, trip_jobs, trip_reports, zone_snapshots
-from tests.oracle import compare
+from tests.sql_compare import compare
 
 SQL_FILES = sorted(Path(farebox.__file__).parent.glob("**/*.sql"))
 MODULES = [trip_reports, trip_jobs, zone_snapshots, governance, streams]
