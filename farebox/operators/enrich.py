@@ -100,6 +100,42 @@ def lookup_zones(lookup_day: DataFrame) -> DataFrame:
     return normalised.distinct().select("location_id", "zone_name", "borough")
 
 
+def lookup_vs_golden(lookup_day: DataFrame, zones: DataFrame) -> DataFrame:
+    """Locations whose raw lookup names and golden names disagree.
+
+    ``lookup_day`` holds accepted rows of one lookup day (``zone_bk_location_id,
+    zone_name, borough``); ``zones`` the resolved golden zones.  Only golden
+    rows that carry a name count.  ``missing_in_golden``: the lookup names a
+    location the golden tables cannot; ``missing_in_lookup``: the reverse;
+    ``differs``: both name it, with another zone name or borough (exact
+    comparison).  Matching rows are not listed.
+    """
+    lk = lookup_day.select(
+        F.col("zone_bk_location_id").alias("location_id"),
+        F.col("zone_name").alias("lookup_zone"),
+        F.col("borough").alias("lookup_borough"),
+        F.lit(True).alias("_in_lookup"),
+    )
+    gd = (
+        zones.where(F.col("zone_name").isNotNull())
+        .select("location_id", F.col("zone_name").alias("golden_zone"), F.col("borough").alias("golden_borough"))
+        .distinct()
+        .withColumn("_in_golden", F.lit(True))
+    )
+    both = lk.join(gd, "location_id", "full")
+    issue = (
+        F.when(F.col("_in_golden").isNull(), F.lit("missing_in_golden"))
+        .when(F.col("_in_lookup").isNull(), F.lit("missing_in_lookup"))
+        .when(
+            ~(F.col("lookup_zone").eqNullSafe(F.col("golden_zone")) & F.col("lookup_borough").eqNullSafe(F.col("golden_borough"))),
+            F.lit("differs"),
+        )
+    )
+    return both.select("location_id", "lookup_zone", "lookup_borough", "golden_zone", "golden_borough", issue.alias("issue")).where(
+        F.col("issue").isNotNull()
+    )
+
+
 def point_in_time_enrich(
     clean: DataFrame, history: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
 ) -> DataFrame:

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.operators import snapshot
+from farebox.operators import enrich, snapshot
 from farebox.schemas import SNAPSHOT_HISTORY, ZONE_LOOKUP
 from farebox.session import new_work_dir
 from farebox.sources import sinks
@@ -93,6 +93,14 @@ def zone_snapshot_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     return snapshot.snapshot_diff(snapshot.accepted(validated), validated)
 
 
+def zone_lookup_vs_golden(spark: SparkSession, base_dir: str, snapshot_date=None) -> DataFrame:
+    """The accepted rows of one lookup day (default the latest) against the golden zone names."""
+    validated = _validated(spark, base_dir)
+    day = _pick(lookup_dates(validated), snapshot_date, -1)
+    zones = enrich.resolve_golden(read_table(spark, base_dir, "zone_crosswalk"), read_table(spark, base_dir, "zone_golden"))
+    return enrich.lookup_vs_golden(_day(snapshot.accepted(validated), day), zones)
+
+
 def snapshot_refresh_job(
     spark: SparkSession,
     lookup_path: str,
