@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 
 from farebox.functions.keys import uuid_from
 from farebox.schemas import COMMAND_COLUMNS, GOVERNED_COLUMNS, ZONE_ENTITY
-from farebox.session import ship_package
+from farebox.session import ensure_checkpoint_dir, ship_package
 
 UPSERT, APPROVE, ROLLBACK = "UPSERT", "APPROVE", "ROLLBACK"
 ALL_COMMANDS = (UPSERT, APPROVE, ROLLBACK)
@@ -402,6 +402,7 @@ def apply_commands(
     """
     kinds = tuple(kinds)
     ship_package(commands.sparkSession)
+    ensure_checkpoint_dir(commands.sparkSession)
     cmds = commands.select(*COMMAND_COLUMNS).dropDuplicates(["seq"])
     if set(kinds) != set(ALL_COMMANDS):
         cmds = cmds.where(F.col("command").isin(*kinds))

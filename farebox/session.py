@@ -44,6 +44,22 @@ def shared_dir(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` write below the shared folder; return it.
+
+    A session may name the folder only in its configuration; the context is
+    then pointed at it.  A context that already has a checkpoint folder keeps
+    it.
+    """
+    sc = spark.sparkContext
+    current = sc._jsc.sc().getCheckpointDir()
+    if current.isDefined():
+        return current.get()
+    folder = shared_dir(spark)
+    sc.setCheckpointDir(folder)
+    return folder
+
+
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder below the shared folder for one run's outputs."""
     return f"{shared_dir(spark)}/farebox/{label}-{uuid.uuid4().hex}"
