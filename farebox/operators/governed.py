@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 
 from farebox.functions.keys import uuid_from
 from farebox.schemas import COMMAND_COLUMNS, GOVERNED_COLUMNS, ZONE_ENTITY
-from farebox.session import ensure_checkpoint_dir, ship_package
+from farebox.session import cut_lineage, ensure_checkpoint_dir, ship_package
 
 UPSERT, APPROVE, ROLLBACK = "UPSERT", "APPROVE", "ROLLBACK"
 ALL_COMMANDS = (UPSERT, APPROVE, ROLLBACK)
@@ -414,7 +414,7 @@ def apply_commands(
     static_rejects = cmds.where(F.col("_static").isNotNull())
     valid = cmds.where(F.col("_static").isNull())
 
-    folded = _fold(history, valid.where(F.col("command").isin(UPSERT, ROLLBACK))).checkpoint(eager=True)
+    folded = cut_lineage(_fold(history, valid.where(F.col("command").isin(UPSERT, ROLLBACK))))
 
     new_rows = folded.where(F.col("etype") == "new").select(
         uuid_from(F.lit(entity), F.col("key"), F.col("version"), F.col("seq")).alias("sk_zone_id"),

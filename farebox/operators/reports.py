@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions.times import ntz_literal
 from farebox.operators.enrich import bounded_broadcast
-from farebox.session import ensure_checkpoint_dir
+from farebox.session import cut_lineage
 from farebox.schemas import STAGED_COLUMNS
 
 
@@ -183,8 +183,7 @@ def location_skew(clean: DataFrame) -> DataFrame:
     per distinct trip count, at most about sqrt(2 * trips) rows, so its global
     running sum is cheap and bounded.  The total is a scalar subquery.
     """
-    ensure_checkpoint_dir(clean.sparkSession)
-    counts = clean.groupBy("PULocationID").agg(F.count(F.lit(1)).alias("trips")).checkpoint(eager=True)
+    counts = cut_lineage(clean.groupBy("PULocationID").agg(F.count(F.lit(1)).alias("trips")))
     levels = counts.groupBy("trips").agg(F.count(F.lit(1)).alias("_at_level"))
     by_level = Window.orderBy(F.col("trips").desc()).rowsBetween(Window.unboundedPreceding, -1)
     levels = levels.select("trips", F.coalesce(F.sum("_at_level").over(by_level), F.lit(0)).alias("_above"))

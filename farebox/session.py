@@ -60,6 +60,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+def cut_lineage(df):
+    """Checkpoint ``df`` eagerly into the shared folder and return the checkpointed copy.
+
+    Later plans read the checkpoint files instead of recomputing ``df``, and a
+    lost executor does not force its lineage to be replayed.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder below the shared folder for one run's outputs."""
     return f"{shared_dir(spark)}/farebox/{label}-{uuid.uuid4().hex}"
