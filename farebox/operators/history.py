@@ -248,3 +248,27 @@ def approval_latency(history: DataFrame) -> DataFrame:
             F.max(hours).alias("max_hours"),
         )
     )
+
+
+def stale_versions(history: DataFrame, as_of_ts="2024-03-01 00:00:00", min_days: int = 30) -> DataFrame:
+    """Live versions nobody approved that have not changed for more than ``min_days``.
+
+    ``days_unchanged`` is the whole days from the version's start to
+    ``as_of_ts`` (UTC), rounded down.
+    """
+    now = instant_literal(as_of_ts)
+    days = floor_div(F.unix_micros(now) - F.unix_micros(F.col("effective_from_ts")), 86_400_000_000)
+    return (
+        history.where(F.col("is_current") & F.col("approved_at").isNull())
+        .select(
+            "sk_zone_id",
+            "zone_bk_location_id",
+            "version",
+            "zone_name",
+            "borough",
+            "effective_from_ts",
+            "created_by",
+            days.alias("days_unchanged"),
+        )
+        .where(F.col("days_unchanged") > F.lit(min_days))
+    )

@@ -163,3 +163,7 @@ def zone_history_overlaps(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def mdm_approval_latency(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.approval_latency(_history(spark, base_dir))
+
+
+def mdm_stale_zones(spark: SparkSession, base_dir: str, as_of="2024-03-01 00:00:00", min_days: int = 30) -> DataFrame:
+    return history.stale_versions(_history(spark, base_dir), as_of, min_days)
