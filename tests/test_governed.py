@@ -180,3 +180,14 @@ def test_command_job_resumes_without_repeating_rows(spark, small_dir, scratch):
     h1, h2 = spark.read.parquet(first["history"]), spark.read.parquet(later["history"])
     assert h1.exceptAll(h2).count() == 0 and h2.exceptAll(h1).count() == 0
     assert spark.read.parquet(later["audit"]).count() == audit_rows
+
+
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+def test_applied_history_keeps_one_current_row_per_clean_key(spark, data_root, table_set):
+    base = os.path.join(data_root, table_set)
+    hist = read_table(spark, base, "zone_history")
+    before = hist.groupBy("zone_bk_location_id").agg(F.sum(F.col("is_current").cast("int")).alias("cur_before"))
+    after = governed.apply_commands(hist, read_table(spark, base, "zone_commands")).history
+    per_key = after.groupBy("zone_bk_location_id").agg(F.sum(F.col("is_current").cast("int")).alias("cur_after"))
+    joined = per_key.join(before, "zone_bk_location_id", "left").where(F.coalesce(F.col("cur_before"), F.lit(0)) <= 1)
+    assert joined.where(F.col("cur_after") > 1).count() == 0
