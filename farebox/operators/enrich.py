@@ -58,25 +58,27 @@ def resolve_golden(crosswalk: DataFrame, golden: DataFrame) -> DataFrame:
     )
 
 
-def _attach(trips: DataFrame, zones: DataFrame, key: str, prefix: str) -> DataFrame:
-    side = zones.select(
-        F.col("location_id").alias(f"_{prefix}_id"),
-        F.col("zone_name").alias(f"{prefix}_zone"),
-        F.col("borough").alias(f"{prefix}_borough"),
-    )
-    return trips.join(side, trips[key] == side[f"_{prefix}_id"], "left").drop(f"_{prefix}_id")
-
-
 def enrich_trips(clean: DataFrame, zones: DataFrame) -> DataFrame:
     """Append pickup and dropoff zone names and boroughs to clean trips.
 
     ``zones`` has columns ``location_id, zone_name, borough``, possibly several
     rows per location.  Left joins keep every trip; several matches multiply
-    it.  The same zone side serves both roles, so a broadcast is built once.
+    it.  Both roles join the same projection of the zone side under two
+    aliases, so when it is broadcast Spark builds the broadcast once and
+    reuses it for the second join.
     """
-    out = _attach(clean, zones, "PULocationID", "pickup")
-    out = _attach(out, zones, "DOLocationID", "dropoff")
-    return out.select(*CLEAN_COLUMNS, "pickup_zone", "pickup_borough", "dropoff_zone", "dropoff_borough")
+    side = zones.select("location_id", "zone_name", "borough")
+    trips, pick, drop = clean.alias("_t"), side.alias("_p"), side.alias("_d")
+    joined = trips.join(pick, F.col("_t.PULocationID") == F.col("_p.location_id"), "left").join(
+        drop, F.col("_t.DOLocationID") == F.col("_d.location_id"), "left"
+    )
+    return joined.select(
+        *[F.col(f"_t.{c}") for c in CLEAN_COLUMNS],
+        F.col("_p.zone_name").alias("pickup_zone"),
+        F.col("_p.borough").alias("pickup_borough"),
+        F.col("_d.zone_name").alias("dropoff_zone"),
+        F.col("_d.borough").alias("dropoff_borough"),
+    )
 
 
 def latest_snapshot(lookup: DataFrame) -> DataFrame:
