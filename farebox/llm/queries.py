@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import exact_dedup, line_dedup, mixing, piece_codec, quality, token_counts, warc
+from farebox.llm import exact_dedup, line_dedup, mixing, ngram_join, piece_codec, quality, token_counts, warc
 from farebox.session import new_work_dir
 from farebox.sources.tables import read_table
 
@@ -85,3 +85,8 @@ def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     coded = piece_codec.decode_pieces(piece_codec.encode_pieces(docs, piece_model()), piece_model())
     same = F.col("decoded") == F.translate(F.coalesce("text", F.lit("")), "▁", " ")
     return coded.select("doc_id", "n_pieces", "piece_ids", same.alias("restored"))
+
+
+def linked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents that share 85% of their four-word shingles."""
+    return ngram_join.link_documents(read_table(spark, base_dir, "documents"), width=4, percent=85)
