@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farebox.llm.arrays import SEGMENTS, segments, summed
 from farebox.llm.count_tree import CountTree, least_overlap
 from farebox.llm.graph import connected_components, roots
 from farebox.llm.words import word_hashes
@@ -108,24 +109,11 @@ def common_levels(docs: DataFrame, width: int) -> np.ndarray:
             hashes, owner = shingle_sets(batch.column("text"), width)
             hashes = hashes[np.unique(hashes ^ _mixed(owner.astype(np.uint64), _ODD[2]), return_index=True)[1]]
             total += np.bincount((hashes >> np.uint64(44)).astype(np.int64), minlength=COUNTERS).astype(np.uint32)
-        yield pa.RecordBatch.from_pydict(
-            {"segment": np.arange(COUNTERS // SEGMENT, dtype=np.int32), "counts": [x.tobytes() for x in total.reshape(-1, SEGMENT)]}
-        )
+        yield segments(total, SEGMENT)
 
-    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for segment, counts in zip(batch["segment"], batch["counts"], strict=True):
-                sums[segment] = sums.get(segment, 0) + np.frombuffer(counts, dtype=np.uint32).astype(np.int64)
-        if sums:
-            yield pd.DataFrame({"segment": list(sums), "counts": [x.tobytes() for x in sums.values()]})
-
-    parts = docs.select("text").mapInArrow(count, "segment int, counts binary").repartition("segment")
-    total = np.zeros((COUNTERS // SEGMENT, SEGMENT), dtype=np.int64)
-    for row in parts.mapInPandas(add, "segment int, counts binary").toLocalIterator():
-        total[row["segment"]] = np.frombuffer(row["counts"], dtype=np.int64)
+    total = summed(docs.select("text").mapInArrow(count, SEGMENTS), np.uint32, COUNTERS, SEGMENT)
     mean = total.mean()
-    above = np.maximum(1, (total.ravel() - mean) / (3 * np.sqrt(mean) + 1))
+    above = np.maximum(1, (total - mean) / (3 * np.sqrt(mean) + 1))
     return np.minimum(31, np.log2(above)).astype(np.uint8)
 
 

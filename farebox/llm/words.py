@@ -21,11 +21,17 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words, starts.astype(np.int64)
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Like ``split_words``, with a 64-bit hash in place of each word."""
+def coded_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Distinct words of a batch, the number of each word among them, and where each text's words start."""
     words, starts = split_words(texts)
     coded = words.dictionary_encode()
     if isinstance(coded, pa.ChunkedArray):
         coded = coded.combine_chunks()
-    known = np.fromiter((xxhash.xxh3_64_intdigest(w) for w in coded.dictionary.to_pylist()), dtype=np.uint64, count=len(coded.dictionary))
-    return known[coded.indices.to_numpy()] if len(known) else np.empty(0, dtype=np.uint64), starts
+    return coded.dictionary.to_pylist(), coded.indices.to_numpy(zero_copy_only=False), starts
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``split_words``, with a 64-bit hash in place of each word."""
+    words, places, starts = coded_words(texts)
+    known = np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
+    return known[places] if len(words) else known, starts
