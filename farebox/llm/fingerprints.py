@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 BINS = 256
 BIN_BITS = 8
 LOW_BITS = 4
+DRAWS = 12
 WIDTH = 5
 _REST = (1 << (64 - BIN_BITS)) - 1
 
@@ -30,19 +31,20 @@ def _empty(x: Column) -> Column:
     return x.bitwiseAND(F.lit(_REST)) == _REST
 
 
-def _probes() -> list[Callable[[Column], Column]]:
-    """Which bin an empty bin copies in each round.
+def _drawn(t: int) -> Callable[[Column], Column]:
+    """The bin that each bin looks at in round ``t``."""
+    return lambda i: F.pmod(F.xxhash64(i, F.lit(t)), F.lit(BINS)).cast("int")
 
-    Bins copied before can be copied again, so that each round doubles the bins that one can draw from.
-    The first rounds spread the copies at random; the others flip one bit each and so reach every bin.
-    """
-    drawn = [lambda i, t=t: F.pmod(F.xxhash64(i, F.lit(t)), F.lit(BINS)).cast("int") for t in range(BIN_BITS)]
-    return drawn + [lambda i, t=t: i.bitwiseXOR(F.lit(1 << t)) for t in range(BIN_BITS)]
+
+def _flipped(t: int) -> Callable[[Column], Column]:
+    """The bin whose number differs in bit ``t``."""
+    return lambda i: i.bitwiseXOR(F.lit(1 << t))
 
 
-def _copied(bins: str, step: Callable[[Column], Column]) -> Column:
-    """The bins, where empty ones have what the bin at ``step`` has."""
-    return F.transform(bins, lambda x, i: F.when(_empty(x), F.get(F.col(bins), step(i))).otherwise(x))
+def _copied(bins: str, source: str, step: Callable[[Column], Column]) -> Column:
+    """The bins, where empty ones have what the bin at ``step`` has in ``source``."""
+    filled = F.transform(bins, lambda x, i: F.when(_empty(x), F.get(F.col(source), step(i))).otherwise(x))
+    return F.when(F.exists(bins, _empty), filled).otherwise(F.col(bins))
 
 
 def add_fingerprint(docs: DataFrame, text_col: str = "text", name: str = "fingerprint", width: int = WIDTH) -> DataFrame:
@@ -53,7 +55,7 @@ def add_fingerprint(docs: DataFrame, text_col: str = "text", name: str = "finger
     texts without words have fingerprints of zeros.  Equal texts have equal fingerprints.  Long
     texts are used whole, and other columns and rows pass through.
     """
-    words, hashed, bins = (f"_{name}_{x}" for x in ("words", "hashed", "bins"))
+    words, hashed, bins, own_bins = (f"_{name}_{x}" for x in ("words", "hashed", "bins", "own"))
     text = F.btrim(F.lower(F.coalesce(F.col(text_col), F.lit(""))), F.lit(" \t\n\x0b\f\r"))
     docs = docs.withColumn(words, F.transform(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: F.xxhash64(w)))
     own = F.transform(
@@ -64,13 +66,18 @@ def add_fingerprint(docs: DataFrame, text_col: str = "text", name: str = "finger
     marks = F.transform(F.sequence(F.lit(0), F.lit(BINS - 1)), lambda b: F.shiftleft(b.cast("long"), 64 - BIN_BITS).bitwiseOR(F.lit(_REST)))
     docs = docs.withColumn(hashed, F.sort_array(F.concat(own, marks)))
     first = F.filter(hashed, lambda x, i: (i == 0) | (_bin(x) != _bin(F.get(F.col(hashed), i - 1))))
-    docs = docs.withColumn(bins, first)
-    for step in _probes():
-        docs = docs.withColumn(bins, F.when(F.exists(bins, _empty), _copied(bins, step)).otherwise(F.col(bins)))
-    low = F.transform(bins, lambda x: F.hex(x.bitwiseAND(F.lit((1 << LOW_BITS) - 1))))
+    docs = docs.withColumn(own_bins, first).withColumn(bins, F.col(own_bins))
+    # Empty bins draw from the bins that shingles filled, each on its own.  What is still empty then
+    # copies bins that were filled so; flipping every bit once reaches them all.
+    for t in range(DRAWS):
+        docs = docs.withColumn(bins, _copied(bins, own_bins, _drawn(t)))
+    for t in range(BIN_BITS):
+        docs = docs.withColumn(bins, _copied(bins, bins, _flipped(t)))
+    # Hashed with the bin's number, bins that copy the same value don't agree by accident together.
+    low = F.transform(bins, lambda x, i: F.hex(F.xxhash64(x, i).bitwiseAND(F.lit((1 << LOW_BITS) - 1))))
     blank = F.lit("0" * BINS)
     packed = F.when(text == "", blank).otherwise(F.lower(F.array_join(low, "")))
-    return docs.withColumn(name, packed).drop(words, hashed, bins)
+    return docs.withColumn(name, packed).drop(words, hashed, bins, own_bins)
 
 
 def likeness(a: Column, b: Column) -> Column:
