@@ -6,7 +6,7 @@ of fixed size per group and only sketches cross the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -37,11 +37,12 @@ def heavy_hitters(clean: DataFrame, min_share: float = 0.01) -> DataFrame:
 
     Counts per location are combined map-side, so the shuffle carries at most
     one row per location per task; the counts reported are exact, which is
-    within any allowed error.  The trip total is a scalar subquery that Spark
-    evaluates once and inlines into the filter.
+    within any allowed error.  The total of all trips is the sum of the counts.
     """
-    counts = clean.where(F.col("PULocationID").isNotNull()).groupBy("PULocationID").agg(
-        F.count(F.lit(1)).alias("est_trips")
+    counts = clean.groupBy("PULocationID").agg(F.count(F.lit(1)).alias("est_trips"))
+    total = F.sum("est_trips").over(Window.partitionBy())
+    return (
+        counts.withColumn("total", total)
+        .where(F.col("PULocationID").isNotNull() & (F.col("est_trips") >= F.col("total") * F.lit(min_share)))
+        .select("PULocationID", "est_trips")
     )
-    total = clean.agg(F.count(F.lit(1))).scalar()
-    return counts.where(F.col("est_trips") >= total * F.lit(min_share)).select("PULocationID", "est_trips")

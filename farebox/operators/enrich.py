@@ -27,14 +27,10 @@ def bounded_broadcast(
     """Mark ``df`` for broadcast when it provably holds at most ``max_rows`` rows
     and about ``max_bytes`` bytes; otherwise return it unchanged.
 
-    The check runs a bounded job: it stops reading after ``max_rows + 1`` rows,
-    so it stays cheap even when the side turns out to be large.
+    The check is one aggregate over ``df``, of which each task sends one row.
     """
-    sized = df.limit(max_rows + 1).select(
-        F.lit(1).alias("one"),
-        F.octet_length(F.to_json(F.struct(*[F.col(c) for c in df.columns]))).alias("bytes"),
-    )
-    rows, total = sized.agg(F.count("one"), F.coalesce(F.sum("bytes"), F.lit(0))).first()
+    size = F.octet_length(F.to_json(F.struct(*[F.col(c) for c in df.columns])))
+    rows, total = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(size), F.lit(0))).first()
     if rows <= max_rows and total <= max_bytes:
         return F.broadcast(df)
     return df
@@ -149,8 +145,8 @@ def point_in_time_enrich(
 
     A history within the broadcast bound is joined on the location with the
     validity range as a residual condition, without shuffling trips.  A larger
-    history is expanded to one row per version and UTC day it covers, clipped
-    to the days the trips span, and joined on (location, day) with the same
+    history is expanded to one row per version and UTC day it covers on which
+    there are trips, and joined on (location, day) with the same
     residual condition: both sides then shuffle by location and day, which
     spreads a busy location over its days, and each trip meets only the
     versions valid on its own day.
@@ -168,12 +164,11 @@ def point_in_time_enrich(
     trips = clean.withColumn("_t", ntz_as_utc_instant("pickup_ts"))
     if by_day:
         trips = trips.withColumn("_day", F.to_date("pickup_ts"))
-        first_day = clean.agg(F.min(F.to_date("pickup_ts"))).scalar()
-        last_day = clean.agg(F.max(F.to_date("pickup_ts"))).scalar()
-        start = F.greatest(utc_date("_from"), first_day)
+        days = clean.agg(F.collect_set(F.to_date("pickup_ts"))).scalar()
         # The last day a version covers: the day of its last valid microsecond.
-        end = F.least(F.coalesce(utc_date(F.col("_to") - F.expr("INTERVAL 1 MICROSECOND")), last_day), last_day)
-        side = versions.where(start <= end).withColumn("_day", F.explode(F.sequence(start, end)))
+        last = utc_date(F.col("_to") - F.expr("INTERVAL 1 MICROSECOND"))
+        covered = F.filter("_days", lambda d: (d >= utc_date("_from")) & (last.isNull() | (d <= last)))
+        side = versions.withColumn("_days", days).withColumn("_day", F.explode(covered)).drop("_days")
     for key, prefix in (("PULocationID", "pickup"), ("DOLocationID", "dropoff")):
         cols = [
             F.col("_key").alias(f"_{prefix}_key"),

@@ -267,7 +267,8 @@ def fold_sorted_rows(rows: Iterable) -> Iterator[dict]:
     """Fold rows sorted by (key, kind, order) into output events.
 
     Rows are named tuples with the columns of the folded stream.  Only one
-    key's state is held at a time.
+    key's state is held at a time, and the events of a command leave before the
+    next command is read.
     """
     fold: _KeyFold | None = None
     for r in rows:
@@ -283,6 +284,8 @@ def fold_sorted_rows(rows: Iterable) -> Iterator[dict]:
             fold.history_row(r)
         else:
             fold.command(r)
+            yield from fold.out
+            fold.out.clear()
     if fold is not None:
         yield from fold.finish()
 

@@ -101,13 +101,11 @@ def unmatched_locations(clean: DataFrame, zones: DataFrame) -> DataFrame:
     per id first, so the join sees one row per distinct id, not per trip.
     """
     named = zones.where(F.col("zone_name").isNotNull()).select("location_id").distinct()
-    per_role = []
-    for role, key in (("pickup", "PULocationID"), ("dropoff", "DOLocationID")):
-        counts = clean.groupBy(F.col(key).alias("location_id")).agg(F.count(F.lit(1)).alias("trips"))
-        per_role.append(
-            counts.join(named, "location_id", "left_anti").select(F.lit(role).alias("role"), "location_id", "trips")
-        )
-    return per_role[0].unionByName(per_role[1])
+    ends = F.array(
+        *[F.struct(F.lit(role).alias("role"), F.col(key).alias("location_id")) for role, key in (("pickup", "PULocationID"), ("dropoff", "DOLocationID"))]
+    )
+    counts = clean.select(F.inline(ends)).groupBy("role", "location_id").agg(F.count(F.lit(1)).alias("trips"))
+    return counts.join(named, "location_id", "left_anti").select("role", "location_id", "trips")
 
 
 def mapping_conflicts(crosswalk: DataFrame, golden: DataFrame) -> DataFrame:
@@ -195,3 +193,19 @@ def location_skew(clean: DataFrame) -> DataFrame:
         (F.col("trips") / total).alias("share"),
         (F.col("_above") + F.row_number().over(within)).cast("int").alias("rank"),
     )
+
+
+def amount_consistency(clean: DataFrame, tolerance: float = 5.0) -> DataFrame:
+    """Per vendor and pickup day, trips whose total is off fare plus tip plus tolls by more than ``tolerance``.
+
+    Trips that lack one of the three parts can't be checked and are counted apart.
+    """
+    gap = F.abs(F.round(F.col("total_amount") - (F.col("fare_amount") + F.col("tip_amount") + F.col("tolls_amount")), 2))
+    parts = clean.select("VendorID", F.to_date("pickup_ts").alias("pickup_date"), gap.alias("gap"))
+    off = F.col("gap") > tolerance
+    return parts.groupBy("VendorID", "pickup_date").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if(F.col("gap").isNull()).alias("unchecked"),
+        F.count_if(off).alias("inconsistent"),
+        F.coalesce(F.sum(F.when(off, F.col("gap"))), F.lit(0.0)).alias("gap_amount"),
+    )

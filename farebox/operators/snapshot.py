@@ -246,3 +246,21 @@ def snapshot_diff(accepted_days: DataFrame, dates: DataFrame | None = None) -> D
         F.col("o_service_zone").alias("old_service_zone"),
         F.col("n_service_zone").alias("new_service_zone"),
     ).where(F.col("change_type").isNotNull())
+
+
+def churn(accepted: DataFrame) -> DataFrame:
+    """Days on which a location's attributes differ from its latest earlier accepted row.
+
+    A NULL and an empty service zone are equal; the first day of a location has no change.
+    """
+    days = Window.partitionBy("zone_bk_location_id").orderBy("snapshot_date")
+    values = {"name": F.col("zone_name"), "borough": F.col("borough"), "service_zone": F.coalesce("service_zone", F.lit(""))}
+    first = F.row_number().over(days) == 1
+    changed = accepted.select(
+        "zone_bk_location_id", *[(~first & ~v.eqNullSafe(F.lag(v).over(days))).cast("long").alias(k) for k, v in values.items()]
+    )
+    return changed.groupBy("zone_bk_location_id").agg(
+        F.count(F.lit(1)).alias("days"),
+        *[F.sum(k).alias(f"{k}_changes") for k in values],
+        F.sum(F.greatest(*values)).alias("changed_days"),
+    )

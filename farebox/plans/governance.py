@@ -7,7 +7,8 @@ Functions named after a report take ``(spark, base_dir)`` and read
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from farebox.operators import audit, governed, history
 from farebox.schemas import AUDIT_COLUMNS, GOVERNED_HISTORY, ZONE_COMMANDS
@@ -60,13 +61,36 @@ def mdm_rejected_commands(spark: SparkSession, base_dir: str) -> DataFrame:
     return _apply(spark, base_dir).rejects
 
 
+class RejectedCommand(ValueError):
+    """A log has a command that can't be applied; ``command`` is the first one, with its reason."""
+
+    def __init__(self, command: dict):
+        self.command = command
+        super().__init__("command {seq} ({command} of {location_id} by {actor}) is rejected: {reject_reason}".format(**command))
+
+
+def _claim_folder(spark: SparkSession, commands: DataFrame, history_path: str | None, out_dir: str) -> None:
+    """Tie ``out_dir`` to one log and history, so that outputs of another run are never taken for this one's."""
+    content = F.xxhash64(*commands.columns).cast("decimal(38,0)")
+    own = commands.agg(F.count(F.lit(1)).alias("commands"), F.coalesce(F.sum(content), F.lit(0)).cast("string").alias("content"))
+    own = own.withColumn("history", F.lit(history_path or "")).first()
+    path = f"{out_dir}/inputs"
+    if not sinks.path_exists(spark, f"{path}/_SUCCESS"):
+        if sinks.path_exists(spark, f"{out_dir}/history"):
+            raise ValueError(f"{out_dir} holds a history of unknown origin; choose another folder")
+        sinks.overwrite(spark.createDataFrame([own]), path)
+    elif spark.read.parquet(path).select(*own.__fields__).first() != own:
+        raise ValueError(f"{out_dir} belongs to another command log or history; choose another folder")
+
+
 def command_apply_job(
     spark: SparkSession,
-    history_path: str,
+    history_path: str | None,
     commands_path: str,
     out_dir: str,
     audit_path: str | None = None,
     applied_seq_path: str | None = None,
+    strict: bool = False,
 ) -> dict[str, str]:
     """The whole governed job: apply a command log and write its outputs.
 
@@ -78,7 +102,10 @@ def command_apply_job(
     * Audit rows are appended to ``audit_path`` after anti-joining on their
       deterministic ids, and applied sequence numbers after anti-joining on
       ``seq``.
-    * Rejected commands are written to ``out_dir/rejects``.
+    * Rejected commands are written to ``out_dir/rejects``.  With ``strict`` the job raises
+      ``RejectedCommand`` instead, before it has written anything but the note on its inputs.
+    * Without a history (``history_path`` None or absent) the log starts one.
+    * ``out_dir`` serves one log and history; another is refused before anything is applied.
 
     Rerunning the job with the same inputs and ``out_dir`` after a stop
     resumes it: outputs already committed are kept, a partial one is
@@ -86,12 +113,15 @@ def command_apply_job(
     and audit are separate commits, not one transaction: readers take the
     history at ``out_dir/history`` once the job returns.
     """
-    hist = spark.read.schema(GOVERNED_HISTORY).parquet(history_path)
+    hist = sinks.read_or_empty(spark, history_path, GOVERNED_HISTORY)
     cmds = spark.read.schema(ZONE_COMMANDS).parquet(commands_path)
+    _claim_folder(spark, cmds, history_path, out_dir)
     if applied_seq_path and sinks.path_exists(spark, f"{applied_seq_path}/_SUCCESS"):
         seen = spark.read.parquet(applied_seq_path).select("seq")
         cmds = cmds.join(seen, "seq", "left_anti")
     result = governed.apply_commands(hist, cmds)
+    if strict and (first := result.rejects.orderBy("seq").first()):
+        raise RejectedCommand(first.asDict())
     paths = {"history": f"{out_dir}/history", "rejects": f"{out_dir}/rejects"}
     for name, df in (("history", result.history), ("rejects", result.rejects)):
         if not sinks.path_exists(spark, f"{paths[name]}/_SUCCESS"):
@@ -113,6 +143,38 @@ def mdm_command_apply(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(GOVERNED_HISTORY).parquet(paths["history"])
 
 
+def mdm_first_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Start the governed store from the command log alone: its history, audit trail and rejects."""
+    paths = command_apply_job(spark, None, f"{base_dir}/zone_commands.parquet", new_work_dir(spark, "mdm-first-run"))
+    return spark.read.schema(GOVERNED_HISTORY).parquet(paths["history"])
+
+
+def mdm_strict_apply(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Apply the command log only if all of it is valid; one row says whether it was, or what is wrong first."""
+    fields = ("seq", "command", "location_id", "actor", "reject_reason")
+    out = new_work_dir(spark, "mdm-strict-apply")
+    try:
+        command_apply_job(spark, f"{base_dir}/zone_history.parquet", f"{base_dir}/zone_commands.parquet", out, strict=True)
+        failed = None
+    except RejectedCommand as e:
+        failed = e.command
+    commands = _commands(spark, base_dir).select("seq").distinct().count()
+    row = (failed is None, commands, *((failed or {}).get(f) for f in fields))
+    return spark.createDataFrame(
+        [row], "applied boolean, commands long, failed_seq long, command string, location_id int, actor string, reject_reason string"
+    )
+
+
+def mdm_actor_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Governed commands per actor, month, type and outcome, to see who changes zones and how often it fails."""
+    rejects = _apply(spark, base_dir).rejects.select("seq", "reject_reason")
+    month = F.to_date(F.date_trunc("month", "at_ts")).alias("month")
+    keys = ["actor", "month", "command"]
+    commands = _commands(spark, base_dir).dropDuplicates(["seq"]).select("seq", "actor", month, "command").join(rejects, "seq", "left")
+    counted = commands.groupBy(*keys, "reject_reason").agg(F.count(F.lit(1)).alias("commands"))
+    return counted.withColumn("share", F.col("commands") / F.sum("commands").over(Window.partitionBy(*keys)))
+
+
 def mdm_self_approvals(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.self_approvals(_history(spark, base_dir))
 

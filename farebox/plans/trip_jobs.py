@@ -12,9 +12,9 @@ from farebox.functions.rules import TRIP_RULES
 from farebox.functions.times import floor_div, micros_between, ntz_literal
 from farebox.operators import audit, enrich, history, quality, trips
 from farebox.schemas import RAW_TRIPS
-from farebox.session import new_work_dir
+from farebox.session import new_work_dir, shared_dir
 from farebox.sources import sinks
-from farebox.sources.tables import read_declared, read_table, spread_small_scan
+from farebox.sources.tables import read_declared, read_table
 
 # Names under which the trip layers are published for SQL users.
 STAGING_VIEW = "stg_yellow_trips"
@@ -49,7 +49,7 @@ def curated_load_job(
     in all (curated, quarantine) rather than once per output.  Each output is
     replaced on a rerun, so the same input never leaves rows twice.
     """
-    raw = spread_small_scan(read_declared(spark, raw_path, RAW_TRIPS))
+    raw = read_declared(spark, raw_path, RAW_TRIPS)
     staged = trips.stage_trips(raw)
     clean = trips.clean_trips(staged)
     zones = enrich.bounded_broadcast(enrich.resolve_golden(crosswalk, golden))
@@ -137,34 +137,42 @@ def checkpoints(
     return one.select(F.inline(table))
 
 
-def run_checkpoints(spark: SparkSession, base_dir: str) -> DataFrame:
-    return checkpoints(
-        trips.stage_trips(spread_small_scan(read_table(spark, base_dir, "taxi_trips_raw"))),
-        read_table(spark, base_dir, "zone_history"),
-        read_table(spark, base_dir, "version_audit"),
-    )
-
-
 def publish_if_passed_job(
-    spark: SparkSession, checks: DataFrame, curated_path: str, run_log_path: str, publish_path: str, run_ts: dt.datetime | None = None
-) -> bool:
-    """Append the checkpoint rows to the run log; publish curated trips only when ``all`` passed.
+    spark: SparkSession, checks: DataFrame, curated: DataFrame, out_dir: str, run_ts: dt.datetime | None = None
+) -> tuple[DataFrame, str | None]:
+    """Append the checkpoint rows to ``out_dir/run_log``; publish ``curated`` only when ``all`` passed.
 
-    Publishing writes the curated table to ``publish_path`` (replacing an
-    earlier publication).  Returns whether it published.
+    Each publication has a folder of its own and counts once its row is in ``out_dir/publications``, so
+    readers (``published``) keep the previous one until the new one is complete.  Returns the rows of
+    this run and the path published, if any.
     """
     ts = run_ts or dt.datetime.now(dt.timezone.utc)
-    logged = checks.select(F.lit(ts).cast("timestamp").alias("run_ts"), "checkpoint", "value", "passed").persist()
-    sinks.append(logged, run_log_path)
-    all_row = logged.where(F.col("checkpoint") == "all").select("passed").first()
-    logged.unpersist()
-    ok = bool(all_row and all_row[0])
-    if ok:
-        sinks.overwrite(spark.read.parquet(curated_path), publish_path)
-    return ok
-
-
-def run_checkpoints_job(spark: SparkSession, base_dir: str, curated_path: str, out_dir: str | None = None) -> bool:
-    """Checkpoints of a run over the tables below ``base_dir``, logged, gating publication."""
-    out = out_dir or new_work_dir(spark, "checkpoints")
-    return publish_if_passed_job(spark, run_checkpoints(spark, base_dir), curated_path, f"{out}/run_log", f"{out}/published")
+    logged = checks.select(F.lit(ts).cast("timestamp").alias("run_ts"), "checkpoint", "value", "passed")
+    sinks.append(logged, f"{out_dir}/run_log")
+    own = spark.read.parquet(f"{out_dir}/run_log").where(F.col("run_ts") == F.lit(ts).cast("timestamp")).drop("run_ts")
+    path = None
+    if own.where((F.col("checkpoint") == "all") & F.col("passed")).take(1):
+        path = f"{out_dir}/published/{ts.strftime('%Y%m%dT%H%M%S%f')}"
+        sinks.write_new(curated, path)
+        sinks.append(spark.createDataFrame([(ts, path)], "run_ts timestamp, path string"), f"{out_dir}/publications")
+    return own, path
+
+
+def published(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """The curated trips of the latest complete publication, if there is one."""
+    if not sinks.path_exists(spark, f"{out_dir}/publications"):
+        return None
+    return spark.read.parquet(spark.read.parquet(f"{out_dir}/publications").agg(F.max_by("path", "run_ts")).first()[0])
+
+
+def run_checkpoints(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Check a run, log the outcome and publish the enriched trips if every checkpoint passed.
+
+    The log and the publications gather in ``out_dir``, by default one folder below the shared one.
+    """
+    staged = trips.stage_trips(read_table(spark, base_dir, "taxi_trips_raw"))
+    history, trail = read_table(spark, base_dir, "zone_history"), read_table(spark, base_dir, "version_audit")
+    zones = enrich.resolve_golden(read_table(spark, base_dir, "zone_crosswalk"), read_table(spark, base_dir, "zone_golden"))
+    curated = enrich.enrich_trips(trips.clean_trips(staged), enrich.bounded_broadcast(zones))
+    out = out_dir or f"{shared_dir(spark)}/farebox/checkpoints"
+    return publish_if_passed_job(spark, checkpoints(staged, history, trail), curated, out)[0]

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from farebox.functions.rules import AMOUNT_RANGE, DISTANCE_RANGE, TIME_ORDER
 from farebox.operators import approx, enrich, quality, reports, trips
 from farebox.operators.snapshot import normalize_lookup
-from farebox.sources.tables import read_table, spread_small_scan
+from farebox.sources.tables import read_table
 
 
 def raw_trips(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spread_small_scan(read_table(spark, base_dir, "taxi_trips_raw"))
+    return read_table(spark, base_dir, "taxi_trips_raw")
 
 
 def staged(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -174,3 +174,7 @@ def trips_approx_top_locations(spark: SparkSession, base_dir: str, min_share: fl
 
 def zone_normalize(spark: SparkSession, base_dir: str) -> DataFrame:
     return normalize_lookup(read_table(spark, base_dir, "zone_lookup_raw"))
+
+
+def trips_amount_consistency(spark: SparkSession, base_dir: str, tolerance: float = 5.0) -> DataFrame:
+    return reports.amount_consistency(clean(spark, base_dir), tolerance)

@@ -55,6 +55,8 @@ def zone_lookup_validation(spark: SparkSession, base_dir: str) -> DataFrame:
 def scd2_initial_load(spark: SparkSession, base_dir: str, snapshot_date=None) -> DataFrame:
     validated = _validated(spark, base_dir)
     day = _pick(lookup_dates(validated), snapshot_date, 0)
+    if day is None:
+        return spark.createDataFrame([], SNAPSHOT_HISTORY)
     return snapshot.initial_load(_day(snapshot.accepted(validated), day), snapshot.run_ts_of(day))
 
 
@@ -93,6 +95,11 @@ def zone_snapshot_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     return snapshot.snapshot_diff(snapshot.accepted(validated), validated)
 
 
+def zone_snapshot_churn(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per location, on how many lookup days its name, borough or service zone changed."""
+    return snapshot.churn(snapshot.accepted(_validated(spark, base_dir)))
+
+
 def zone_lookup_vs_golden(spark: SparkSession, base_dir: str, snapshot_date=None) -> DataFrame:
     """The accepted rows of one lookup day (default the latest) against the golden zone names."""
     validated = _validated(spark, base_dir)
@@ -122,6 +129,10 @@ def snapshot_refresh_job(
       history readable and unchanged.  Rerunning the same day on the new
       history changes nothing.
 
+    * A day before the newest version of the stored history is refused, as it would
+      close versions before they began.
+    * A run that stopped before its history was written can be repeated in its folder.
+
     Returns the written paths.
     """
     lookup = read_declared(spark, lookup_path, ZONE_LOOKUP)
@@ -130,10 +141,14 @@ def snapshot_refresh_job(
     validated = snapshot.validate_lookup(snapshot.normalize_lookup(day_rows, actor, reason))
     has_history = history_path is not None and sinks.path_exists(spark, history_path)
     history = spark.read.schema(SNAPSHOT_HISTORY).parquet(history_path) if has_history else None
+    if history is not None and day is not None:
+        late = history.where(F.col("effective_from_ts") > snapshot.run_ts_of(day))
+        if late.take(1):
+            raise ValueError(f"lookup day {day} is older than the stored history")
     incoming = snapshot.accepted(validated).drop("snapshot_date")
     new_history = snapshot.refresh(history, incoming, snapshot.run_ts_of(day))
     paths = {"history": f"{out_dir}/history", "rejects": f"{out_dir}/rejects"}
-    sinks.write_new(validated.where(F.col("reject_reason").isNotNull()), paths["rejects"])
+    sinks.overwrite(validated.where(F.col("reject_reason").isNotNull()), paths["rejects"])
     sinks.write_new(new_history, paths["history"])
     return paths
 

@@ -44,9 +44,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def read_or_empty(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str | None, schema, fmt: str = "parquet") -> DataFrame:
     """The table at ``path``, or an empty table of ``schema`` when none exists yet."""
-    if path_exists(spark, path):
+    if path and path_exists(spark, path):
         return spark.read.schema(schema).format(fmt).load(path)
     return spark.createDataFrame([], schema)
 

@@ -49,18 +49,3 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType, fmt: str
         return spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").csv(path)
     return spark.read.schema(schema).format(fmt).load(path)
 
-
-def spread_small_scan(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster can run at once.
-
-    A file with a single row group is read by one task, and every per-row
-    step before the first shuffle (parsing times, cleaning, partial
-    aggregation) would then run on one core.  Below ``min_partitions``
-    (default: the default parallelism) rows are redistributed round-robin,
-    which Spark makes retry-safe by sorting before the repartition.  A large
-    input already splits into many partitions and is left as it is.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

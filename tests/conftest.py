@@ -14,7 +14,6 @@ def spark():
     if not session.conf.get("spark.checkpoint.dir", None):
         d = tempfile.mkdtemp(prefix="farebox-tests-")
         session.sparkContext.setCheckpointDir(d)
-        session.conf.set("spark.checkpoint.dir", d)
     yield session
 
 

@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+from collections import namedtuple
 
 import pytest
 from pyspark.sql import functions as F
@@ -73,46 +74,86 @@ def _cmd(seq, at, command, location_id=None, zone_name=None, borough=None, servi
     return (seq, at, command, location_id, zone_name, borough, service_zone, sk, target, actor, reason)
 
 
-def test_worked_scenario_upsert_rename_approve_rollback(spark):
-    empty = spark.createDataFrame([], GOVERNED_HISTORY)
-    t1, t2, t3, t4 = _ts(1), _ts(2), _ts(3), _ts(4)
-    step1 = spark.createDataFrame(
-        [
-            _cmd(1, t1, "UPSERT", 56, "Corona", "Queens", "Boro Zone", actor="editor", reason="new zone"),
-            _cmd(2, t2, "UPSERT", 56, "Corona Area", "Queens", "Boro Zone", actor="editor", reason="rename"),
-        ],
-        ZONE_COMMANDS,
-    )
-    after_upserts = governed.apply_commands(empty, step1)
-    v2_sk = after_upserts.history.where("version = 2").first()["sk_zone_id"]
-    step2 = spark.createDataFrame(
-        [
-            _cmd(3, t3, "APPROVE", sk=v2_sk, actor="steward_sim", reason="rename checked"),
-            _cmd(4, t4, "ROLLBACK", 56, target=1, actor="steward_sim", reason="rename withdrawn"),
-        ],
-        ZONE_COMMANDS,
-    )
-    final = governed.apply_commands(after_upserts.history, step2)
-    rows = {r["version"]: r for r in final.history.collect()}
-    assert sorted(rows) == [1, 2, 3]
-    v1, v2, v3 = rows[1], rows[2], rows[3]
-    assert (v1["zone_name"], v1["is_current"], v1["updated_by"]) == ("Corona", False, "editor")
-    assert v1["effective_to_ts"] == v2["effective_from_ts"]
-    assert (v2["zone_name"], v2["approved_by"], v2["updated_by"], v2["is_current"]) == ("Corona Area", "steward_sim", "steward_sim", False)
-    assert v2["effective_to_ts"] == v3["effective_from_ts"]
-    assert (v3["zone_name"], v3["rollback_of_version"], v3["created_by"], v3["is_current"], v3["approved_at"]) == (
-        "Corona", 1, "steward_sim", True, None
+def test_course_of_a_harbour_zone(spark):
+    # A made-up zone that is opened, approved at once, moved to another borough, and moved back.
+    opened = governed.apply_commands(
+        spark.createDataFrame([], GOVERNED_HISTORY),
+        spark.createDataFrame([_cmd(1, _ts(3), "UPSERT", 812, "Lantern Pier", "Saltmarsh", actor="ines", reason="pier opens")], ZONE_COMMANDS),
     )
-    details = sorted((r["action"], r["details"]) for r in after_upserts.audit.union(final.audit).collect())
-    assert [(a, json.loads(d)) for a, d in details] == [
-        ("APPROVE", {"approved_version": 2, "sk": v2_sk}),
-        ("ROLLBACK", {"from_version": 2, "to_target_version": 1, "new_version": 3}),
-        ("UPSERT", {"closed_version": 1, "new_version": 2}),
-        ("UPSERT", {"created_version": 1}),
+    first = opened.history.first()["sk_zone_id"]
+    rest = [
+        _cmd(2, _ts(4), "APPROVE", sk=first, actor="tomas", reason="on the map"),
+        _cmd(3, _ts(9), "UPSERT", 812, "Lantern Pier", "Northbank", actor="ines", reason="border moved"),
+        _cmd(4, _ts(11), "ROLLBACK", 812, target=1, actor="tomas", reason="border kept"),
     ]
-    window = history.history_window(final.history, "2024-01-01 02:00:00", "2024-01-01 04:00:00", "2024-02-01 00:00:00")
-    assert [r["version"] for r in window.collect()] == [1, 2]
-    assert history.history_window(final.history, "2024-03-01 00:00:00", "2024-04-01 00:00:00", "2024-02-01 00:00:00").count() == 0
+    final = governed.apply_commands(opened.history, spark.createDataFrame(rest, ZONE_COMMANDS))
+    rows = final.history.orderBy("version").collect()
+    assert [(r["version"], r["borough"], r["is_current"], r["approved_by"]) for r in rows] == [
+        (1, "Saltmarsh", False, "tomas"), (2, "Northbank", False, None), (3, "Saltmarsh", True, None)
+    ]
+    assert [r["effective_to_ts"] for r in rows] == [rows[1]["effective_from_ts"], rows[2]["effective_from_ts"], None]
+    assert (rows[2]["rollback_of_version"], rows[2]["created_by"]) == (1, "tomas")
+    assert sorted(r["action"] for r in final.audit.collect()) == ["APPROVE", "ROLLBACK", "UPSERT"]
+    window = history.history_window(final.history, "2024-01-01 04:00:00", "2024-01-01 10:00:00", "2024-02-01 00:00:00")
+    assert sorted(r["version"] for r in window.collect()) == [1, 2]
+
+
+@pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
+def test_upsert_outcomes_match_sequential_model(spark, data_root, table_set):
+    base = os.path.join(data_root, table_set)
+    hist, cmds = read_table(spark, base, "zone_history"), read_table(spark, base, "zone_commands")
+    expected = apply_log(_dicts(hist), _dicts(cmds), ("UPSERT",))[3]
+    result = governed.apply_commands(hist, cmds, ("UPSERT",))
+    for kind, column in ((governed.CREATE, "version"), (governed.TOUCH, "version"), (governed.CHANGE, "closed_version")):
+        got = governed.upsert_outcomes(result, kind).select("seq", column).collect()
+        assert sorted(map(tuple, got)) == sorted((seq, v) for k, seq, v in expected if k == kind)
+
+
+def test_events_leave_before_a_key_ends():
+    fields = "key kind command seq at_us actor reason zone_name borough service_zone target_version"
+    row = namedtuple("row", fields)
+    read = []
+
+    def log():
+        for i in range(100):
+            read.append(i)
+            yield row(5, 2, "UPSERT", i, i, "a", "r", f"name {i}", "b", None, None)
+
+    next(governed.fold_sorted_rows(log()))
+    assert len(read) <= 2
+
+
+def test_an_output_folder_serves_one_log(spark, small_dir, scratch):
+    from farebox.plans import governance
+
+    cmds = spark.read.parquet(f"{small_dir}/zone_commands.parquet")
+    cut = cmds.agg(F.percentile_approx("seq", 0.5)).first()[0]
+    cmds.where(F.col("seq") <= cut).write.parquet(f"{scratch}/a")
+    cmds.where(F.col("seq") > cut).write.parquet(f"{scratch}/b")
+    hist, seen = f"{small_dir}/zone_history.parquet", f"{scratch}/seen"
+    first = governance.command_apply_job(spark, hist, f"{scratch}/a", f"{scratch}/run", applied_seq_path=seen)
+    before = spark.read.parquet(seen).count()
+    with pytest.raises(ValueError, match="belongs to another"):
+        governance.command_apply_job(spark, first["history"], f"{scratch}/b", f"{scratch}/run", applied_seq_path=seen)
+    assert spark.read.parquet(seen).count() == before
+
+
+def test_first_run_and_strict_run(spark, small_dir, scratch):
+    from farebox.plans import governance
+
+    rows = governance.mdm_first_run(spark, small_dir)
+    per_zone = rows.groupBy("zone_bk_location_id").agg(
+        F.count("*").alias("n"), F.max("version").alias("last"), F.count_if("is_current").alias("current")
+    )
+    assert rows.count() > 0 and per_zone.where("n != last OR current != 1").count() == 0
+    outcome = governance.mdm_strict_apply(spark, small_dir).first()
+    rejects = governance.mdm_rejected_commands(spark, small_dir).orderBy("seq").first()
+    assert (outcome["applied"], outcome["failed_seq"], outcome["reject_reason"]) == (False, rejects["seq"], rejects["reject_reason"])
+    activity = governance.mdm_actor_activity(spark, small_dir)
+    assert activity.agg(F.sum("commands")).first()[0] == outcome["commands"]
+    spark.createDataFrame([], ZONE_COMMANDS).write.parquet(f"{scratch}/none")
+    paths = governance.command_apply_job(spark, None, f"{scratch}/none", f"{scratch}/empty", strict=True)
+    assert spark.read.parquet(paths["history"]).count() == spark.read.parquet(paths["audit"]).count() == 0
 
 
 def test_rejections_and_edge_commands(spark):

@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from farebox.operators import trips
+from farebox.operators import reports, snapshot, trips
 from farebox.plans import trip_jobs, zone_snapshots
 from farebox.schemas import RAW_TRIPS
 from farebox.sources.tables import read_table
@@ -53,15 +53,24 @@ def test_publication_follows_the_all_checkpoint(spark, small_dir, scratch):
     good = spark.createDataFrame([("freshness", 1.0, True), ("all", None, True)], schema)
     bad = spark.createDataFrame([("freshness", 1e9, False), ("all", None, False)], schema)
     log = f"{scratch}/log"
-    assert trip_jobs.publish_if_passed_job(spark, bad, curated, log, f"{scratch}/pub_bad") is False
-    assert not os.path.exists(f"{scratch}/pub_bad")
-    assert trip_jobs.publish_if_passed_job(spark, good, curated, log, f"{scratch}/pub_good") is True
-    assert spark.read.parquet(f"{scratch}/pub_good").count() == 5
-    assert spark.read.parquet(log).count() == 4
+    out, trips_of = f"{scratch}/out", spark.read.parquet(curated)
+    assert trip_jobs.publish_if_passed_job(spark, bad, trips_of, out)[1] is None
+    assert trip_jobs.published(spark, out) is None
+    rows, path = trip_jobs.publish_if_passed_job(spark, good, trips_of, out)
+    assert rows.count() == 2 and spark.read.parquet(path).count() == 5
+    # A later failure keeps the publication; a later success takes its place.
+    trip_jobs.publish_if_passed_job(spark, bad, trips_of.limit(0), out)
+    assert trip_jobs.published(spark, out).count() == 5
+    trip_jobs.publish_if_passed_job(spark, good, trips_of.limit(2), out)
+    assert trip_jobs.published(spark, out).count() == 2
+    assert spark.read.parquet(f"{out}/run_log").count() == 8
 
 
-def test_run_checkpoints_have_seven_rows(spark, odd_dir):
-    rows = {r["checkpoint"]: r for r in trip_jobs.run_checkpoints(spark, odd_dir).collect()}
+def test_run_checkpoints_have_seven_rows(spark, odd_dir, scratch):
+    rows = {r["checkpoint"]: r for r in trip_jobs.run_checkpoints(spark, odd_dir, scratch).collect()}
+    assert (trip_jobs.published(spark, scratch) is not None) == rows["all"]["passed"]
+    trip_jobs.run_checkpoints(spark, odd_dir, scratch)
+    assert spark.read.parquet(f"{scratch}/run_log").count() == 14
     assert set(rows) == {"freshness", "time_order", "distance_range", "amount_range", "pending_approvals", "audit_complete", "all"}
     others = [r["passed"] for k, r in rows.items() if k != "all"]
     assert rows["all"]["passed"] == all(others)
@@ -74,8 +83,10 @@ def test_watermark_drops_records_later_than_the_delay(spark, scratch):
 
     landing = f"{scratch}/landing"
     os.makedirs(landing)
+    # A misdated pickup in the first file must not make the others late.
+    future = f"{dt.datetime.now().year + 5}-01-01 00:00:00"
     paths = tstream.StreamPaths(f"{scratch}/sink", f"{scratch}/ck")
-    batches = (("a", ["2024-03-10 10:05:00", "2024-03-10 10:20:00", "2024-03-10 14:30:00"]), ("b", ["2024-03-10 09:10:00", "2024-03-10 14:40:00"]))
+    batches = (("a", ["2024-03-10 10:05:00", "2024-03-10 10:20:00", future, "2024-03-10 14:30:00"]), ("b", ["2024-03-10 09:10:00", "2024-03-10 14:40:00"]))
     for name, pickups in batches:
         df = spark.createDataFrame([raw(p) for p in pickups], RAW_TRIPS).coalesce(1)
         df.write.parquet(f"{scratch}/staging_{name}")
@@ -89,3 +100,29 @@ def test_watermark_drops_records_later_than_the_delay(spark, scratch):
     # The 10:00 hour closed with its two on-time pickups; the 09:10 pickup came after the
     # watermark (12:30) had passed its hour and is dropped; 14:00 is still open.
     assert emitted == {dt.datetime(2024, 3, 10, 10): 2}
+    side = tstream.StreamPaths(f"{scratch}/misdated", f"{scratch}/misdated_ck")
+    tstream.start_misdated(tstream.raw_trip_stream(spark, landing), side).awaitTermination()
+    assert [r["pickup_ts"].year for r in spark.read.parquet(side.sink).collect()] == [dt.datetime.now().year + 5]
+
+
+def test_snapshot_refresh_resumes_and_refuses_older_days(spark, small_dir, scratch):
+    lookup = os.path.join(small_dir, "zone_lookup_raw.parquet")
+    dates = zone_snapshots.lookup_dates(spark.read.parquet(lookup))
+    spark.range(1).write.parquet(f"{scratch}/run/rejects")  # left by a run that stopped before its history
+    paths = zone_snapshots.snapshot_refresh_job(spark, lookup, None, f"{scratch}/run", dates[-1])
+    assert spark.read.parquet(paths["history"]).count() > 0
+    with pytest.raises(ValueError, match="older than the stored history"):
+        zone_snapshots.snapshot_refresh_job(spark, lookup, paths["history"], f"{scratch}/older", dates[0])
+
+
+def test_snapshot_churn_counts_every_change(spark):
+    days = [(1, 1, "A", "X", None), (1, 3, "a", "X", ""), (1, 4, "A", "Y", ""), (2, 2, "B", None, "Z")]
+    rows = spark.createDataFrame(days, "zone_bk_location_id int, snapshot_date int, zone_name string, borough string, service_zone string")
+    assert sorted(map(tuple, snapshot.churn(rows).collect())) == [(1, 3, 2, 1, 0, 2), (2, 1, 0, 0, 0, 0)]
+
+
+def test_amount_consistency_tells_unchecked_from_inconsistent(spark):
+    day = dt.datetime(2024, 3, 5, 8)
+    trips_of = [(1, day, 20.0, 10.0, 5.0, 0.0), (1, day, 20.01, 10.0, 5.0, 0.0), (1, day, 20.0, 10.0, None, 0.0)]
+    clean = spark.createDataFrame(trips_of, "VendorID int, pickup_ts timestamp_ntz, total_amount double, fare_amount double, tip_amount double, tolls_amount double")
+    assert [tuple(r) for r in reports.amount_consistency(clean).collect()] == [(1, dt.date(2024, 3, 5), 3, 1, 1, 5.01)]

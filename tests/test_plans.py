@@ -42,11 +42,3 @@ def test_enrichment_beyond_the_broadcast_bound_gives_the_same_rows(spark, odd_di
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
-
-def test_small_scans_are_spread_and_large_ones_left_alone(spark, small_dir):
-    from farebox.sources.tables import read_table, spread_small_scan
-
-    raw = read_table(spark, small_dir, "taxi_trips_raw")
-    assert spread_small_scan(raw, 4).rdd.getNumPartitions() >= 4
-    many = spark.range(0, 1000, numPartitions=16)
-    assert spread_small_scan(many, 4) is many

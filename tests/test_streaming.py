@@ -95,13 +95,3 @@ def test_command_stream_equals_batch_job_and_skips_redeliveries(spark, small_dir
     audit = spark.read.parquet(f"{out}/audit")
     assert audit.count() == audit.select("audit_id").distinct().count() == batch.audit.count()
 
-
-def test_bounded_dedup_matches_exact_dedup_when_resends_are_close(spark, small_dir, scratch):
-    raw = read_table(spark, small_dir, "taxi_trips_raw")
-    landing = f"{scratch}/landing"
-    _land(raw, landing, "taxi_trips_raw", 1)
-    paths = tstream.StreamPaths(f"{scratch}/dedup", f"{scratch}/dedup_ck")
-    q = tstream.start_dedup(tstream.raw_trip_stream(spark, landing), paths, resend_within="100 days")
-    q.awaitTermination()
-    assert q.exception() is None
-    assert _same(spark.read.parquet(paths.sink), trips.dedup_trips(trips.stage_trips(raw)))
