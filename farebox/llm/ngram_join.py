@@ -20,7 +20,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.llm.arrays import SEGMENTS, segments, summed
@@ -209,8 +209,8 @@ def _families(signatures: DataFrame, percent: int) -> DataFrame:
     )
     sets = cut_lineage(sets)
     meets = sets.select("node", F.explode("firsts").alias("shingle"))
-    shared = meets.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")).where(F.col("sets") > 1)
-    rows = meets.join(shared, "shingle")
+    # Counted where the rows of a shingle are, so that they are shuffled once.
+    rows = meets.withColumn("sets", F.count(F.lit(1)).over(Window.partitionBy("shingle"))).where(F.col("sets") > 1)
     tiled = _tiled(rows, F.col("node"), F.ceil(F.col("sets") / CHUNK_SETS)).drop("sets").join(sets.drop("firsts"), "node")
 
     def near(frame: pd.DataFrame, starts: np.ndarray) -> Iterator[pd.DataFrame]:
@@ -248,6 +248,25 @@ def _linked(items: list[np.ndarray], points: np.ndarray, percent: int) -> tuple[
     return below, top_of[below]
 
 
+def _one_of(rows: DataFrame, column: str) -> Column:
+    """A function that tells values which can't be in ``rows``, by marks of fixed size, to spare them the join."""
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = np.zeros(COUNTERS, dtype=np.uint8)
+        for batch in batches:
+            marks[batch.column(0).to_numpy() % COUNTERS] = 1
+        yield segments(marks, SEGMENT)
+
+    marks = summed(rows.select(column).mapInArrow(mark, SEGMENTS), np.uint8, COUNTERS, SEGMENT) > 0
+    sent = rows.sparkSession.sparkContext.broadcast(marks)
+
+    @F.pandas_udf("boolean")
+    def may_be(values: pd.Series) -> pd.Series:
+        return pd.Series(sent.value[values.to_numpy() % COUNTERS])
+
+    return may_be
+
+
 def _links(docs: DataFrame, signatures: DataFrame, families: DataFrame, width: int, percent: int, levels) -> DataFrame:
     """Links between the sets of each family, found by comparing their shingles."""
     members = families.unionByName(families.select(F.col("root").alias("node"), "root").distinct())
@@ -258,8 +277,8 @@ def _links(docs: DataFrame, signatures: DataFrame, families: DataFrame, width: i
         .agg(F.min(F.struct("doc_id", "text_hash")).alias("row"), F.first("n_shingles").alias("size"))
     )
     chunks = chosen.groupBy("root").agg(F.ceil(F.sum("size") / CHUNK_SHINGLES).alias("chunks"))
-    chosen = chosen.join(chunks, "root").select("node", "root", "chunks", "row.*")
-    own = docs.join(
+    chosen = cut_lineage(chosen.join(chunks, "root").select("node", "root", "chunks", "row.*"))
+    own = docs.where(_one_of(chosen, "text_hash")(F.col("text_hash"))).join(
         chosen.withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"}),
         F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")),
     )

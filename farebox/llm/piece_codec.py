@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm.pieces import PieceModel, Remembered, Transducer, load_model
+from farebox.llm.pieces import PieceModel, load_model
 from farebox.session import ship_package
 
 
@@ -27,14 +27,8 @@ def encoder(spark: SparkSession, model: PieceModel) -> Column:
 
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        transducer, ids, byte_ids = Transducer(sent.value), sent.value.ids, sent.value.byte_ids
-
-        def chunk_ids(chunk: str) -> tuple[int, ...]:
-            return tuple(
-                i for p in transducer.path(chunk) for i in ((ids[p],) if p in ids else (byte_ids[b] for b in p.encode()))
-            )
-
-        known = Remembered(transducer, chunk_ids)
+        transducer = sent.value.transducer
+        known = transducer.ids
         for texts in batches:
             yield pd.Series(
                 [

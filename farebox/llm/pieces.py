@@ -13,11 +13,12 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 BLANK = "▁"
-CACHED_STATES = 300_000
-CACHED_WORDS = 500_000
+CACHED_STATES = 250_000
+CACHED_WORDS = 300_000
 
 
 @dataclass(frozen=True)
@@ -30,6 +31,11 @@ class PieceModel:
     byte_ids: list[int]
     leading_blank: bool
 
+    @cached_property
+    def transducer(self) -> Transducer:
+        """Compiled once per Python worker, which keeps it from task to task."""
+        return Transducer(self)
+
 
 def load_model(path: str) -> PieceModel:
     """Read a byte-pair model that leaves characters as they are and falls back to bytes."""
@@ -65,7 +71,9 @@ class Transducer:
         self.model = model
         self.alphabet = set("".join(model.ids))
         self.heads = {t[:k] for t in model.ids for k in range(1, len(t) + 1)} | self.alphabet
-        self.follows: dict[tuple[str | None, str], bool] = {}
+        self.courses: dict[str, tuple[bool, list[tuple[float, str, str]]]] = {}
+        self.counts = Remembered(self, self.count)
+        self.ids = Remembered(self, self.piece_ids)
         self.reset()
         # No piece holds a blank after another character or a character outside the alphabet, so that
         # texts can be cut there and the parts be read on their own.
@@ -88,23 +96,42 @@ class Transducer:
             self.last.append(last)
         return found
 
-    def merged(self, text: str) -> list[str]:
-        """The pieces of a short text, by merging the best-scored neighbours, leftmost first."""
-        parts, scores = list(text), self.model.scores
-        while len(parts) > 1:
-            best = max(range(len(parts) - 1), key=lambda k: scores.get(parts[k] + parts[k + 1], float("-inf")))
-            if parts[best] + parts[best + 1] not in scores:
-                break
-            parts[best : best + 2] = [parts[best] + parts[best + 1]]
-        return parts
+    def course(self, piece: str) -> tuple[bool, list[tuple[float, str, str]]]:
+        """How a piece comes about from its characters: the best-scored neighbours merge, leftmost first.
+
+        Gives whether one part remains, and the score, first and last part after every merge.
+        """
+        if (known := self.courses.get(piece)) is None:
+            parts, scores, steps = list(piece), self.model.scores, [(0.0, piece[0], piece[-1])]
+            while len(parts) > 1:
+                best = max(range(len(parts) - 1), key=lambda k: scores.get(parts[k] + parts[k + 1], float("-inf")))
+                both = parts[best] + parts[best + 1]
+                if both not in scores:
+                    break
+                parts[best : best + 2] = [both]
+                steps.append((scores[both], parts[0], parts[-1]))
+            known = self.courses[piece] = len(parts) == 1, steps
+        return known
 
     def may_follow(self, before: str | None, piece: str) -> bool:
-        if (known := self.follows.get((before, piece))) is None:
-            if len(self.follows) > 4 * CACHED_STATES:
-                self.follows.clear()
-            wanted = [piece] if before is None else [before, piece]
-            known = self.follows[before, piece] = self.merged("".join(wanted)) == wanted
-        return known
+        """Whether both come about side by side, with no merge across their border on the way."""
+        whole, right = self.course(piece)
+        if before is None or not whole:
+            return whole
+        left, scores, never = self.course(before)[1], self.model.scores, float("-inf")
+        i = j = 0
+        while True:
+            across = scores.get(left[i][2] + right[j][1], never)
+            in_left = left[i + 1][0] if i + 1 < len(left) else never
+            in_right = right[j + 1][0] if j + 1 < len(right) else never
+            if across > in_left and across >= in_right:
+                return False
+            if in_left == in_right == never:
+                return True
+            if in_left >= in_right:
+                i += 1
+            else:
+                j += 1
 
     def tokens(self, piece: str) -> int:
         """1 for a piece of the model, else the number of bytes."""
@@ -154,6 +181,10 @@ class Transducer:
             end -= len(out[-1])
         return out[::-1]
 
+    def piece_ids(self, chunk: str) -> tuple[int, ...]:
+        ids, byte_ids = self.model.ids, self.model.byte_ids
+        return tuple(i for p in self.path(chunk) for i in ((ids[p],) if p in ids else (byte_ids[b] for b in p.encode())))
+
     def prepared(self, text: str | None) -> str:
         """The text as the model reads it: blanks alike and one put in front."""
         return (" " if self.model.leading_blank else "") + text.replace(BLANK, " ") if text else ""

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm.pieces import PieceModel, Remembered, Transducer, load_model
+from farebox.llm.pieces import PieceModel, load_model
 from farebox.session import ship_package
 
 TEXTS_AT_ONCE = 256
@@ -28,8 +28,8 @@ def token_counter(spark: SparkSession, model: PieceModel) -> Column:
 
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        transducer = Transducer(sent.value)
-        known = Remembered(transducer, transducer.count)
+        transducer = sent.value.transducer
+        known = transducer.counts
         for texts in batches:
             out = np.zeros(len(texts), dtype=np.int64)
             for at in range(0, len(texts), TEXTS_AT_ONCE):
