@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from farebox.llm.pieces import PieceModel, load_model
 from farebox.session import ship_package
 
+#: Results are handed on after so many texts, so that a worker holds few of them.
+TEXTS_AT_ONCE = 256
+
 
 def encoder(spark: SparkSession, model: PieceModel) -> Column:
     """A function of a text column that gives its piece ids."""
@@ -29,15 +32,14 @@ def encoder(spark: SparkSession, model: PieceModel) -> Column:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         transducer = sent.value.transducer
         known = transducer.ids
+
+        def ids_of(text: str) -> np.ndarray:
+            chunks = transducer.chunks.findall(transducer.prepared(text))
+            return np.fromiter(chain.from_iterable(known[c] for c in chunks), dtype=np.int32)
+
         for texts in batches:
-            yield pd.Series(
-                [
-                    np.fromiter(
-                        chain.from_iterable(known[c] for c in transducer.chunks.findall(transducer.prepared(t))), dtype=np.int32
-                    )
-                    for t in texts
-                ]
-            )
+            for at in range(0, len(texts), TEXTS_AT_ONCE):
+                yield pd.Series([ids_of(t) for t in texts.iloc[at : at + TEXTS_AT_ONCE]])
 
     return encode
 

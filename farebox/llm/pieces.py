@@ -3,8 +3,8 @@
 A piece model merges the best-scored neighbours of a text until none can merge.  The result
 can be told from neighbouring pieces alone: a sequence of pieces is the encoding of its text
 exactly if each piece may follow the one before it, that is, if the two of them encode to themselves.
-Every prefix of a text so has one last piece, which depends on a few characters and pieces before it.
-These are the states.  Transitions are compiled when a text first needs them.
+Every prefix of a text so has one last piece.  These are the states; an arc reads a piece and leads
+to it.  Arcs are compiled when a text first needs them.
 
 Blanks are written as spaces here; models write them as U+2581.
 """
@@ -17,7 +17,7 @@ from functools import cached_property
 from pathlib import Path
 
 BLANK = "▁"
-CACHED_STATES = 250_000
+CACHED_ARCS = 500_000
 CACHED_WORDS = 300_000
 
 
@@ -61,41 +61,29 @@ def load_model(path: str) -> PieceModel:
 
 
 class Transducer:
-    """Reads a text character by character and knows the last piece of what it has read.
+    """Reads a text and knows the last piece of every prefix.
 
-    A transition carries the change in the number of emitted tokens.  Characters that no piece
-    holds are emitted as bytes and lead back to the start.
+    An arc emits the tokens of the piece it reads.  Characters that no piece holds are emitted as
+    bytes and lead back to the start, state 0.
     """
 
     def __init__(self, model: PieceModel):
         self.model = model
         self.alphabet = set("".join(model.ids))
-        self.heads = {t[:k] for t in model.ids for k in range(1, len(t) + 1)} | self.alphabet
+        # Characters may merge to pieces without being pieces themselves; their states follow the ids.
+        apart = sorted(self.alphabet - set(model.ids))
+        self.names = [*model.pieces, *apart]
+        self.known = model.ids | {c: len(model.pieces) + k for k, c in enumerate(apart)}
+        self.heads = {t[:k] for t in self.known for k in range(len(t) + 1)} | {""}
         self.courses: dict[str, tuple[bool, list[tuple[float, str, str]]]] = {}
-        self.counts = Remembered(self, self.count)
-        self.ids = Remembered(self, self.piece_ids)
-        self.reset()
+        self.arcs = Arcs(self)
+        self.counts = Remembered(self.count)
+        self.ids = Remembered(self.piece_ids)
         # No piece holds a blank after another character or a character outside the alphabet, so that
         # texts can be cut there and the parts be read on their own.
         inner = any(" " in t.lstrip(" ") for t in model.ids)
         self.chunks = re.compile(r"[\s\S]+" if inner or "\n" in self.alphabet else r" *[^ \n]+| +|\n")
 
-    def reset(self) -> None:
-        """Forget compiled states; they are compiled again when needed."""
-        self.states: dict[tuple, int] = {}
-        self.keys: list[tuple] = []
-        self.moves: list[dict[str, tuple[int, int]]] = []
-        self.last: list[str] = []
-        self._state(("", (None,), (0,)), "")
-
-    def _state(self, key: tuple, last: str) -> int:
-        if (found := self.states.get(key)) is None:
-            found = self.states[key] = len(self.keys)
-            self.keys.append(key)
-            self.moves.append({})
-            self.last.append(last)
-        return found
-
     def course(self, piece: str) -> tuple[bool, list[tuple[float, str, str]]]:
         """How a piece comes about from its characters: the best-scored neighbours merge, leftmost first.
 
@@ -133,75 +121,73 @@ class Transducer:
             else:
                 j += 1
 
-    def tokens(self, piece: str) -> int:
-        """1 for a piece of the model, else the number of bytes."""
-        return 1 if piece in self.model.ids else len(piece.encode())
-
-    def move(self, state: int, char: str) -> tuple[int, int]:
-        """The next state and the change in emitted tokens."""
-        if (known := self.moves[state].get(char)) is not None:
-            return known
-        if char not in self.alphabet:
-            known = self._state(("", (None,), (0,), char), char), len(char.encode())
-        else:
-            text, lasts, counts = self.keys[state][:3]
-            text += char
-            # The longest piece that may end here; the start of each is a place where a piece ended.
-            at = next(
-                k
-                for k in range(len(text))
-                if (text[k:] in self.model.ids or k == len(text) - 1) and self.may_follow(lasts[k], text[k:])
-            )
-            count = counts[at] + self.tokens(text[at:])
-            cut = 0
-            while cut < len(text) and text[cut:] not in self.heads:
-                cut += 1
-            lasts, counts = (*lasts[cut:], text[at:]), (*(c - count for c in counts[cut:]), 0)
-            known = self._state((text[cut:], lasts, counts), text[at:]), count
-        self.moves[state][char] = known
-        return known
-
-    def count(self, chunk: str) -> int:
-        """Number of tokens of a chunk: the sum of what its transitions emit."""
-        state = total = 0
-        for char in chunk:
-            state, emitted = self.moves[state].get(char) or self.move(state, char)
-            total += emitted
-        return total
-
-    def path(self, chunk: str) -> list[str]:
-        """The pieces of a chunk, from the last piece of every prefix."""
-        state, lasts = 0, []
-        for char in chunk:
-            state = (self.moves[state].get(char) or self.move(state, char))[0]
-            lasts.append(self.last[state])
+    def path(self, chunk: str) -> list[tuple[int, str]]:
+        """States that a chunk leads through, each with the text read on the way to it, last one first."""
+        known, arcs, heads, size = self.known, self.arcs, self.heads, len(self.names)
+        states, starts, first = [0], [0], 0
+        for end in range(1, len(chunk) + 1):
+            while chunk[first:end] not in heads:
+                first += 1
+            # The longest piece that may end here; if there is none, the character stands alone.
+            for at in range(first, end - 1):
+                state = known.get(chunk[at:end])
+                if state is not None and arcs[states[at] * size + state]:
+                    break
+            else:
+                at = end - 1
+                state = known.get(chunk[at], 0)
+            states.append(state)
+            starts.append(at)
         out, end = [], len(chunk)
         while end:
-            out.append(lasts[end - 1])
-            end -= len(out[-1])
-        return out[::-1]
+            out.append((states[end], chunk[starts[end] : end]))
+            end = starts[end]
+        return out
+
+    def is_piece(self, state: int) -> bool:
+        """Whether a state stands for a piece of the model and not for a character written as bytes."""
+        return 0 < state < len(self.model.pieces)
+
+    def count(self, chunk: str) -> int:
+        """Number of tokens of a chunk: the sum of what its arcs emit."""
+        return sum(1 if self.is_piece(state) else len(read.encode()) for state, read in self.path(chunk))
 
     def piece_ids(self, chunk: str) -> tuple[int, ...]:
-        ids, byte_ids = self.model.ids, self.model.byte_ids
-        return tuple(i for p in self.path(chunk) for i in ((ids[p],) if p in ids else (byte_ids[b] for b in p.encode())))
+        byte_ids, out = self.model.byte_ids, []
+        for state, read in reversed(self.path(chunk)):
+            out += (state,) if self.is_piece(state) else [byte_ids[b] for b in read.encode()]
+        return tuple(out)
 
     def prepared(self, text: str | None) -> str:
         """The text as the model reads it: blanks alike and one put in front."""
         return (" " if self.model.leading_blank else "") + text.replace(BLANK, " ") if text else ""
 
 
-class Remembered(dict):
-    """What a function gives for each chunk.
+class Arcs(dict):
+    """Whether an arc leads from one state to another, by ``from * number of states + to``.
 
-    The first chunks are kept, up to a number of them; frequent ones come early.
+    The first arcs are kept, up to a number of them; frequent ones come early.
     """
 
-    def __init__(self, transducer: Transducer, function):
-        self.transducer, self.function = transducer, function
+    def __init__(self, transducer: Transducer):
+        self.transducer = transducer
+
+    def __missing__(self, arc: int) -> bool:
+        names = self.transducer.names
+        before, piece = divmod(arc, len(names))
+        value = self.transducer.may_follow(names[before] if before else None, names[piece])
+        if len(self) < CACHED_ARCS:
+            self[arc] = value
+        return value
+
+
+class Remembered(dict):
+    """What a function gives for each chunk.  The first chunks are kept, as arcs are."""
+
+    def __init__(self, function):
+        self.function = function
 
     def __missing__(self, chunk: str):
-        if len(self.transducer.keys) > CACHED_STATES:
-            self.transducer.reset()
         value = self.function(chunk)
         if len(chunk) < 64 and len(self) < CACHED_WORDS:
             self[chunk] = value
