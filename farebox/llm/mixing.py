@@ -72,6 +72,7 @@ def mix_sources(
     cycle: tuple[float, ...] = CYCLE,
     most: float = 3.0,
     seed: int = 17,
+    row_col: str | None = None,
 ) -> DataFrame:
     """How much of every document the mix takes: ``doc_id, size, source, source_size, target, copies, taken``.
 
@@ -79,14 +80,16 @@ def mix_sources(
     at the end of a source's budget is taken if that brings the source nearer to its target.
     NULL or empty texts have size 0 and are never taken; a NULL source is a source of its own;
     repeated rows are separate documents with one draw, taken in a fixed order.  An empty table
-    gives an empty result.
+    gives an empty result.  Ids may be NULL or repeated: ``row_col`` names a column that tells rows
+    apart, and the result has it too.
 
     The keys of a source are cut into slices of like probability.  Slice totals place all
     slices but one wholly inside or outside the budget, so no task orders a whole source, however
     large.  Only ids, sizes and keys are shuffled.
     """
+    row = [row_col] if row_col else []
     documents = docs.select(
-        F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), F.col(text_col).alias("body")
+        F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), F.col(text_col).alias("body"), *row
     )
     identity = F.struct("doc_id", F.xxhash64("body"))
     draws = cut_lineage(
@@ -95,6 +98,7 @@ def mix_sources(
             "source",
             word_count(F.col("body")).alias("size"),
             exponential_key(identity, letter_share(F.col("body")), seed).alias("key"),
+            *row,
         ).withColumn("slice", ((1 - F.exp(-F.col("key"))) * SLICES).cast("int"))
     )
     slices = draws.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
@@ -107,9 +111,8 @@ def mix_sources(
     plan = placed.alias("p").join(budgets.alias("b"), F.col("p.source").eqNullSafe(F.col("b.source"))).select(
         "p.source", "p.slice", "p.slice_size", "p.before", "b.source_size", "b.target", "b.passes", "b.budget"
     )
-    in_slice = (
-        Window.partitionBy("source", "slice").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    in_order = Window.partitionBy("source", "slice").orderBy("key", "doc_id", "size", *row)
+    in_slice = in_order.rowsBetween(Window.unboundedPreceding, -1)
     rows = draws.withColumn("within", F.coalesce(F.sum("size").over(in_slice), F.lit(0)))
     start = F.col("p.before") + F.col("r.within")
     extra = (F.col("r.size") > 0) & (start + F.col("r.size") / 2 <= F.col("p.budget"))
@@ -123,6 +126,7 @@ def mix_sources(
             "p.source_size",
             "p.target",
             (F.col("p.passes") + extra.cast("int")).cast("int").alias("copies"),
+            *(f"r.{c}" for c in row),
         )
         .withColumn("taken", F.col("size") * F.col("copies"))
     )

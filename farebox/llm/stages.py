@@ -11,10 +11,21 @@ from pyspark.sql import functions as F
 
 from farebox.llm import line_dedup, mixing, ngram_join, piece_codec, quality
 from farebox.llm.queries import labelled_documents, piece_model
+from farebox.session import new_work_dir
 
 LEAST_QUALITY = 0.3
 
 
+def number_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Add ``_row``, a number that no other row has, as ids may be NULL or repeated.
+
+    The rows are written to the shared folder, so that all later reads see the same numbers.
+    """
+    folder = new_work_dir(spark, "numbered")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects.
 
@@ -46,9 +57,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources come in their target shares."""
-    copies = mixing.mix_sources(docs).where(F.col("copies") > 0).groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    repeated = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    """Repeat or leave out documents so that the sources come in their target shares.
+
+    Every row counts as a document of its own, also if its id is NULL or repeated.
+    """
+    rows = number_rows(spark, docs)
+    copies = mixing.mix_sources(rows, row_col="_row").where(F.col("copies") > 0).select("_row", "copies")
+    repeated = rows.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     return repeated.select(*docs.columns)
 
 
