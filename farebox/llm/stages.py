@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from farebox.llm import line_dedup, mixing, ngram_join, piece_codec, quality
 from farebox.llm.queries import labelled_documents, piece_model
-from farebox.session import new_work_dir
+from farebox.operators.enrich import bounded_broadcast
+from farebox.session import cut_lineage, new_work_dir
 
 LEAST_QUALITY = 0.3
 
@@ -46,14 +47,22 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates.
+    """Keep one document of each group of near duplicates: the one with the smallest id.
 
-    Near duplicates share 80% of their five-word shingles, directly or through others.  Documents without
-    an id stay, as nothing tells them apart.
+    Near duplicates share 80% of their five-word shingles, directly or through others.  Rows are judged by
+    their texts: of several with the smallest id one stays, and a text unlike all others stays whatever its id.
+    A document without an id stays only if its group has none with an id.
     """
-    groups = ngram_join.link_documents(docs, width=5, percent=80)
-    dropped = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    # Orders documents by id and then text, so that a group's component is the document that stays.
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    rows = docs.withColumn("_key", key)
+    groups = ngram_join.link_documents(rows, width=5, percent=80, id_col="_key").where(F.col("n_shingles") > 0)
+    stays = F.col("doc_id") == F.col("component_id")
+    counted = groups.groupBy(F.col("doc_id").alias("_key"), stays.alias("stays")).agg(F.count(F.lit(1)).alias("n"))
+    surplus = cut_lineage(counted.where(~F.col("stays") | (F.col("n") > 1)).drop("n"))
+    untouched = rows.join(bounded_broadcast(surplus.select("_key")), "_key", "left_anti")
+    repeated = rows.join(bounded_broadcast(surplus.where("stays").select("_key")), "_key", "left_semi")
+    return untouched.unionByName(repeated.dropDuplicates(["_key"])).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

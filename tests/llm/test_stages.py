@@ -24,3 +24,19 @@ def test_the_mix_repeats_rows_and_not_ids(spark):
     got = Counter((r["doc_id"], r["source"], len(r["text"].split())) for r in mixed.collect())
     assert got == +expected and any(i is None for i, _, _ in got)
     assert stages.mix_sources(spark, docs.limit(0), "").count() == 0
+
+
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    river, bridge, tower = (" ".join(f"{name}{i}" for i in range(60)) for name in ("river", "bridge", "tower"))
+    rows = [
+        (1, river, "a"), (1, river, "a"), (1, river + " end", "a"),  # one of these three
+        (2, river + " again", "a"), (2, bridge, "a"),  # the second is unlike all others
+        (None, bridge + " end", "a"), (None, tower, "a"), (None, tower + " end", "a"),  # one of the towers
+        (3, "", "a"), (3, "", "a"),  # texts without words are like nothing
+    ]
+    docs = frame(spark, rows)
+    kept = stages.keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    got = Counter((r["doc_id"], r["text"].split("0")[0]) for r in kept.collect())
+    assert got == {(1, "river"): 1, (2, "bridge"): 1, (None, "tower"): 1, (3, ""): 2}
+    assert stages.keep_one_of_each_group(spark, docs.limit(0), "").count() == 0
