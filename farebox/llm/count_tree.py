@@ -47,10 +47,17 @@ class CountTree:
             keep[i : i + PAIRS_AT_ONCE] = shared >= least_overlap(sizes[a] + least[b], self.percent)
         return keep
 
-    def pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs of sets, each once, that may be as similar as asked; none that is so is left out."""
-        count, step = len(self.order), 1024
+    def pairs(self, labels: np.ndarray | None = None, rows: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of sets, each once, that may be as similar as asked; none that is so is left out.
+
+        Pairs that have the same label by the time they come up are skipped; ``labels[rows]`` are those of the sets.
+        """
+        count = len(self.order)
+        step = max(1, min(1024, 16 * PAIRS_AT_ONCE // count))
         for start in range(0, count, step):
+            own = np.arange(count) if labels is None else labels[rows[self.order]]
+            if labels is not None and (own == own[0]).all():
+                return
             ids, level = np.arange(start, min(count, start + step)), len(self.levels) - 1
             width = len(self.levels[level][0])
             left, nodes = np.repeat(ids, width), np.tile(np.arange(width), len(ids))
@@ -58,6 +65,9 @@ class CountTree:
                 # Sets before this one have met it already.
                 later = (nodes + 1) * FANOUT**level > left + 1
                 left, nodes = left[later], nodes[later]
+                if not level:
+                    apart = own[left] != own[nodes]
+                    left, nodes = left[apart], nodes[apart]
                 keep = self._passing(level, left, nodes)
                 left, nodes = left[keep], nodes[keep]
                 if not level:

@@ -1,312 +1,68 @@
-"""Linking documents whose word n-grams overlap: an exact Jaccard self-join and its components.
+"""Linking documents whose word n-grams overlap: an exact Jaccard self-join by count vectors.
 
-Texts become sets of hashed shingles, and equal sets become one.  The join then has three steps:
-
-* **Meeting.**  Two sets that are similar enough share one of their first shingles in any common
-  order, if "first" covers the share in which they may differ.  Rare shingles come first, so few
-  others meet.  Rareness is read from counters of fixed size that cover all documents; an error
-  there costs time but no link.
-* **Families.**  Sets that meet are compared by the sizes of their shingle groups, in an R-tree.
-  Those that may be similar, directly or through others, form a family.
-* **Links.**  A family's sets are brought together and compared exactly, again through the tree.
-
-Groups too large for a task are cut into chunks, and every two chunks meet in a task of their own.
+The shingles of a set are dealt into groups by hash, and the sizes of the groups are the set's point.  Two sets
+share at most the sum of the smaller coordinates, which an R-tree over the points bounds for many sets at once.
+Larger sets have more groups, so that the bound stays sharp; as the numbers of groups are powers of
+two, finer points add up to coarser ones.  ``near_sets`` says how sets meet and how those that pass are verified.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
 import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from farebox.llm.arrays import SEGMENTS, segments, summed
 from farebox.llm.count_tree import CountTree, least_overlap
-from farebox.llm.graph import connected_components, roots
-from farebox.llm.words import word_hashes
-from farebox.session import cut_lineage, ship_package
-
-COUNTERS = 1 << 20
-SEGMENT = 1 << 12
-GROUPS = 64
-TEXTS_AT_ONCE = 1000
-CHUNK_SETS = 20_000
-CHUNK_SHINGLES = 4_000_000
-_ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5)]
-
-
-def _mixed(x: np.ndarray, factor: np.uint64) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(31))) * factor
-    return x ^ (x >> np.uint64(29))
-
-
-def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Shingle hashes of a batch of texts and the text of each, repeats included.
-
-    A text with fewer than ``width`` words has one shingle of them all; one without words has none.
-    """
-    words, starts = word_hashes(texts)
-    lengths = np.diff(starts)
-    counts = np.where(lengths > 0, np.maximum(lengths - width + 1, 1), 0)
-    owner = np.repeat(np.arange(len(lengths)), counts)
-    first = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts) + starts[owner]
-    out = np.zeros(len(owner), dtype=np.uint64)
-    for k in range(width):
-        inside = first + k < starts[owner + 1]
-        out = _mixed(out + _ODD[k % 4], _ODD[0])
-        out[inside] ^= words[first[inside] + k]
-    return _mixed(out, _ODD[1]), owner
-
-
-def ordered_sets(texts: pa.Array, width: int, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles of each text, rare ones first, and where each text's start.
-
-    The top five bits of a shingle say how common it is, so that numbers order alike everywhere.
-    """
-    hashes, owner = shingle_sets(texts, width)
-    level = levels[(hashes >> np.uint64(44)).astype(np.int64)].astype(np.uint64)
-    items = (level << np.uint64(59)) | (hashes >> np.uint64(5))
-    order = np.lexsort((items, owner))
-    items, owner = items[order], owner[order]
-    new = np.ones(len(items), dtype=bool)
-    new[1:] = (items[1:] != items[:-1]) | (owner[1:] != owner[:-1])
-    return items[new], np.searchsorted(owner[new], np.arange(len(texts) + 1))
-
-
-def group_counts(items: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The point of every set: how many of its items fall into each group."""
-    owner = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
-    groups = (items % np.uint64(GROUPS)).astype(np.int64)
-    return np.bincount(owner * GROUPS + groups, minlength=(len(starts) - 1) * GROUPS).reshape(-1, GROUPS)
-
-
-def _packed(point: np.ndarray) -> bytes:
-    return point.astype(np.uint8 if point.max() < 256 else np.uint32).tobytes()
-
-
-def _points(packed: pd.Series) -> np.ndarray:
-    wide = np.empty((len(packed), GROUPS), dtype=np.uint32)
-    for i, x in enumerate(packed):
-        wide[i] = np.frombuffer(x, dtype=np.uint8 if len(x) == GROUPS else np.uint32)
-    return wide
-
-
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-            yield batch.slice(at, TEXTS_AT_ONCE)
-
-
-def common_levels(docs: DataFrame, width: int) -> np.ndarray:
-    """For every counter, how far its shingles are above the mean, as a power of two from 0 to 31."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, dtype=np.uint32)
-        for batch in _slices(batches):
-            hashes, owner = shingle_sets(batch.column("text"), width)
-            hashes = hashes[np.unique(hashes ^ _mixed(owner.astype(np.uint64), _ODD[2]), return_index=True)[1]]
-            total += np.bincount((hashes >> np.uint64(44)).astype(np.int64), minlength=COUNTERS).astype(np.uint32)
-        yield segments(total, SEGMENT)
-
-    total = summed(docs.select("text").mapInArrow(count, SEGMENTS), np.uint32, COUNTERS, SEGMENT)
-    mean = total.mean()
-    above = np.maximum(1, (total - mean) / (3 * np.sqrt(mean) + 1))
-    return np.minimum(31, np.log2(above)).astype(np.uint8)
-
-
-def _signatures(docs: DataFrame, width: int, percent: int, levels) -> DataFrame:
-    """Per document: its set's size, hash, point and first shingles."""
-
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
-            items, starts = ordered_sets(batch.column("text"), width, levels.value)
-            sizes = np.diff(starts)
-            sums = np.concatenate(([0], np.cumsum(_mixed(items, _ODD[3]), dtype=np.uint64))).astype(np.uint64)
-            node = _mixed(sums[starts[1:]] - sums[starts[:-1]], _ODD[2]).view(np.int64)
-            first = np.where(sizes > 0, sizes - -(-percent * sizes // 100) + 1, 0)
-            ends = np.concatenate(([0], np.cumsum(first)))
-            at = np.arange(ends[-1]) + np.repeat(starts[:-1] - ends[:-1], first)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"),
-                    batch.column("text_hash"),
-                    pa.array(sizes, pa.int64()),
-                    pa.array(node),
-                    pa.array([_packed(x) for x in group_counts(items, starts)], pa.binary()),
-                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(items[at].view(np.int64))),
-                ],
-                names=["doc_id", "text_hash", "n_shingles", "node", "point", "firsts"],
-            )
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(
-        sign, f"doc_id {kind}, text_hash long, n_shingles long, node long, point binary, firsts array<long>"
-    )
-
-
-def _tiled(rows: DataFrame, node: Column, chunks: Column) -> DataFrame:
-    """Repeat rows so that each two chunks of a group meet under one pair ``(low, high)``."""
-    own = F.pmod(F.xxhash64(node), chunks)
-    tiles = F.transform(F.sequence(F.lit(0).cast("long"), chunks - 1), lambda x: F.struct(F.least(own, x).alias("low"), F.greatest(own, x).alias("high")))
-    return rows.withColumn("tile", F.explode(tiles)).select("*", "tile.low", "tile.high").drop("tile")
-
-
-def _whole_groups(keys: list[str], work: Callable[[pd.DataFrame, np.ndarray], Iterator[pd.DataFrame]]):
-    """Call ``work`` with frames of whole groups, and where groups start, from batches sorted by ``keys``."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[pd.DataFrame] = []
-
-        def flush(frame: pd.DataFrame) -> Iterator[pd.DataFrame]:
-            values = frame[keys].to_numpy()
-            starts = np.flatnonzero(np.concatenate(([True], (values[1:] != values[:-1]).any(axis=1))))
-            yield from work(frame.reset_index(drop=True), starts)
-
-        for batch in batches:
-            if not len(batch):
-                continue
-            values = batch[keys].to_numpy()
-            last = int((values == values[-1]).all(axis=1).argmax())
-            same = held and (held[-1][keys].iloc[-1].to_numpy() == values[-1]).all()
-            if last == 0 and same:
-                held.append(batch)
-                continue
-            ready = pd.concat([*held, batch.iloc[:last]])
-            held = [batch.iloc[last:]]
-            if len(ready):
-                yield from flush(ready)
-        if held:
-            yield from flush(pd.concat(held))
-
-    return run
-
-
-def _near_points(points: np.ndarray, sizes: np.ndarray, starts: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of rows of the same group that may be similar enough."""
-    ends = np.append(starts[1:], len(sizes))
-    group = np.repeat(np.arange(len(starts)), ends - starts)
-    small = (ends - starts <= 32)[group]
-    for gap in range(1, 32):
-        a = np.flatnonzero((group[:-gap] == group[gap:]) & small[gap:])
-        if not len(a):
-            break
-        shared = np.minimum(points[a], points[a + gap]).sum(axis=1)
-        a = a[shared >= least_overlap(sizes[a] + sizes[a + gap], percent)]
-        yield a, a + gap
-    for start, end in zip(starts, ends, strict=True):
-        if end - start > 32:
-            for a, b in CountTree(points[start:end], sizes[start:end], percent).pairs():
-                yield a + start, b + start
-
-
-def _families(signatures: DataFrame, percent: int) -> DataFrame:
-    """``(node, root)`` of sets that may be similar to others, directly or through others."""
-    sets = signatures.where(F.col("n_shingles") > 0).groupBy("node").agg(
-        F.first("n_shingles").alias("size"), F.first("point").alias("point"), F.first("firsts").alias("firsts")
-    )
-    sets = cut_lineage(sets)
-    meets = sets.select("node", F.explode("firsts").alias("shingle"))
-    # Counted where the rows of a shingle are, so that they are shuffled once.
-    rows = meets.withColumn("sets", F.count(F.lit(1)).over(Window.partitionBy("shingle"))).where(F.col("sets") > 1)
-    tiled = _tiled(rows, F.col("node"), F.ceil(F.col("sets") / CHUNK_SETS)).drop("sets").join(sets.drop("firsts"), "node")
-
-    def near(frame: pd.DataFrame, starts: np.ndarray) -> Iterator[pd.DataFrame]:
-        nodes = frame["node"].to_numpy()
-        found = list(_near_points(_points(frame["point"]), frame["size"].to_numpy(), starts, percent))
-        if found:
-            a, b = roots(*(nodes[np.concatenate(x)] for x in zip(*found, strict=True)))
-            yield pd.DataFrame({"a": a, "b": b})
-
-    keys = ["shingle", "low", "high"]
-    blocks = tiled.repartition(*keys).sortWithinPartitions(*keys)
-    return connected_components(blocks.mapInPandas(_whole_groups(keys, near), "a long, b long"))
-
-
-def _linked(items: list[np.ndarray], points: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links that connect all sets of a group that are similar enough, directly or through others."""
-    sizes, up = np.array([len(x) for x in items]), list(range(len(items)))
-
-    def top(x: int) -> int:
-        while up[x] != x:
-            up[x] = x = up[up[x]]
-        return x
-
-    for left, right in CountTree(points, sizes, percent).pairs():
-        for a, b in zip(left.tolist(), right.tolist(), strict=True):
-            x, y = top(a), top(b)
-            if x != y:
-                both = np.concatenate((items[a], items[b]))
-                both.sort()
-                shared = np.count_nonzero(both[1:] == both[:-1])
-                if 100 * shared >= percent * (len(both) - shared):
-                    up[max(x, y)] = min(x, y)
-    top_of = np.array([top(x) for x in range(len(items))])
-    below = np.flatnonzero(top_of != np.arange(len(items)))
-    return below, top_of[below]
-
-
-def _one_of(rows: DataFrame, column: str) -> Column:
-    """A function that tells values which can't be in ``rows``, by marks of fixed size, to spare them the join."""
-
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks = np.zeros(COUNTERS, dtype=np.uint8)
-        for batch in batches:
-            marks[batch.column(0).to_numpy() % COUNTERS] = 1
-        yield segments(marks, SEGMENT)
-
-    marks = summed(rows.select(column).mapInArrow(mark, SEGMENTS), np.uint8, COUNTERS, SEGMENT) > 0
-    sent = rows.sparkSession.sparkContext.broadcast(marks)
-
-    @F.pandas_udf("boolean")
-    def may_be(values: pd.Series) -> pd.Series:
-        return pd.Series(sent.value[values.to_numpy() % COUNTERS])
-
-    return may_be
-
-
-def _links(docs: DataFrame, signatures: DataFrame, families: DataFrame, width: int, percent: int, levels) -> DataFrame:
-    """Links between the sets of each family, found by comparing their shingles."""
-    members = families.unionByName(families.select(F.col("root").alias("node"), "root").distinct())
-    chosen = (
-        signatures.where(F.col("n_shingles") > 0)
-        .join(members, "node")
-        .groupBy("node", "root")
-        .agg(F.min(F.struct("doc_id", "text_hash")).alias("row"), F.first("n_shingles").alias("size"))
-    )
-    chunks = chosen.groupBy("root").agg(F.ceil(F.sum("size") / CHUNK_SHINGLES).alias("chunks"))
-    chosen = cut_lineage(chosen.join(chunks, "root").select("node", "root", "chunks", "row.*"))
-    own = docs.where(_one_of(chosen, "text_hash")(F.col("text_hash"))).join(
-        chosen.withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"}),
-        F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")),
-    )
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
-            items, starts = ordered_sets(batch.column("text"), width, levels.value)
-            sets = [items[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("node", "root", "chunks")), pa.array(sets, pa.binary())],
-                names=["node", "root", "chunks", "items"],
-            )
-
-    sets = own.select("node", "root", "chunks", "text").mapInArrow(gather, "node long, root long, chunks long, items binary")
-
-    def compare(frame: pd.DataFrame, starts: np.ndarray) -> Iterator[pd.DataFrame]:
-        for start, end in zip(starts, [*starts[1:], len(frame)], strict=True):
-            group = frame.iloc[start:end].drop_duplicates("node")
-            items = [np.frombuffer(x, dtype=np.uint64) for x in group["items"]]
-            ends = np.concatenate(([0], np.cumsum([len(x) for x in items])))
-            a, b = _linked(items, group_counts(np.concatenate(items), ends), percent)
-            nodes = group["node"].to_numpy()
-            if len(a):
-                yield pd.DataFrame({"a": nodes[a], "b": nodes[b]})
-
-    keys = ["root", "low", "high"]
-    tiles = _tiled(sets, F.col("node"), F.col("chunks")).repartition(*keys).sortWithinPartitions(*keys)
-    return tiles.mapInPandas(_whole_groups(keys, compare), "a long, b long")
+from farebox.llm.near_sets import Comparison, Groups, Pairs, link_similar
+
+LEAST_GROUPS = 64
+#: With more shingles in a group, chance alone would let unrelated sets of like size pass.
+SHINGLES_A_GROUP = 12
+SMALL_BLOCK = 32
+
+
+def group_numbers(sizes: np.ndarray) -> np.ndarray:
+    """Into how many groups the items of a set are dealt."""
+    return np.maximum(LEAST_GROUPS, 2 ** np.ceil(np.log2(np.maximum(sizes, 1) / SHINGLES_A_GROUP))).astype(np.int64)
+
+
+class CountVectors(Comparison):
+    def marks(self, items: np.ndarray, starts: np.ndarray) -> list[bytes]:
+        out = []
+        for start, end, groups in zip(starts[:-1], starts[1:], group_numbers(np.diff(starts)).tolist(), strict=True):
+            point = np.bincount((items[start:end] % np.uint64(groups)).astype(np.int64), minlength=groups)
+            out.append(point.astype(np.uint8 if point.max() < 256 else np.uint32).tobytes())
+        return out
+
+    @staticmethod
+    def points(marks: list[bytes], numbers: np.ndarray, rows: np.ndarray, groups: int) -> np.ndarray:
+        """The points of some sets with that many groups, which all of them have at least."""
+        out = np.empty((len(rows), groups), dtype=np.uint32)
+        for k, i in enumerate(rows.tolist()):
+            point = np.frombuffer(marks[i], dtype=np.uint8 if len(marks[i]) == numbers[i] else np.uint32)
+            out[k] = point if len(point) == groups else point.reshape(-1, groups).sum(axis=0)
+        return out
+
+    def near(self, sizes: np.ndarray, marks: list[bytes], groups: Groups) -> Pairs:
+        numbers = group_numbers(sizes)
+        for number in np.unique(numbers).tolist():
+            # Similar sets may have more groups than the smaller of them, but not many more.
+            rows = np.flatnonzero((numbers >= number) & (numbers * self.percent <= 200 * number))
+            points, block = self.points(marks, numbers, rows, number), groups.block[rows]
+            starts = np.flatnonzero(np.concatenate(([True], block[1:] != block[:-1])))
+            counts = np.diff(np.append(starts, len(rows)))
+            small = np.repeat(counts <= SMALL_BLOCK, counts)
+            for gap in range(1, SMALL_BLOCK):
+                a = np.flatnonzero((block[:-gap] == block[gap:]) & small[gap:])
+                if not len(a):
+                    break
+                own = sizes[rows[a]] + sizes[rows[a + gap]]
+                a = a[np.minimum(points[a], points[a + gap]).sum(axis=1) >= least_overlap(own, self.percent)]
+                yield rows[a], rows[a + gap]
+            for start, count in zip(starts.tolist(), counts.tolist(), strict=True):
+                if count > SMALL_BLOCK:
+                    own = rows[start : start + count]
+                    for a, b in CountTree(points[start : start + count], sizes[own], self.percent).pairs(groups.labels, own):
+                        yield own[a], own[b]
 
 
 def link_documents(
@@ -319,19 +75,7 @@ def link_documents(
     separated by white space and A-Z count as lower case.  A text with fewer words is one
     shingle; a NULL or empty one has none and is linked with nothing.  Repeated rows and ids are
     linked by their texts like others, a NULL id is nobody's component unless all its ids are NULL,
-    and an empty table gives an empty result.  Shingles and sets are compared by 59- and 64-bit hashes.
+    and an empty table gives an empty result.  Shingles and sets are compared by 64-bit hashes; of sets with over
+    64 shingles, two similar ones miss each other with a chance below one in 10^12.
     """
-    ship_package(docs.sparkSession)
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    docs = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("text_hash"))
-    levels = docs.sparkSession.sparkContext.broadcast(common_levels(docs, width))
-    signatures = cut_lineage(_signatures(docs, width, percent, levels))
-    links = _links(docs, signatures, _families(signatures, percent), width, percent, levels)
-    components = connected_components(links)
-    nodes = signatures.where(F.col("n_shingles") > 0).groupBy("node").agg(F.min("doc_id").alias("least"))
-    rooted = nodes.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    names = rooted.join(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "root").select("node", "component_id")
-    empty = F.col("n_shingles") == 0
-    return signatures.select("doc_id", "n_shingles", "node").join(names, "node", "left").select(
-        "doc_id", "n_shingles", F.when(empty, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
-    )
+    return link_similar(docs, width, CountVectors(percent), id_col, text_col)

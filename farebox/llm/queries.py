@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import exact_dedup, language_model, line_dedup, mixing, ngram_join, piece_codec, quality, token_counts, warc
+from farebox.llm import exact_dedup, language_model, line_dedup, mixing, ngram_join, piece_codec, quality, sketch_join, token_counts, warc
 from farebox.session import new_work_dir
 from farebox.sources.tables import read_table
 
@@ -92,6 +92,11 @@ def linked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return ngram_join.link_documents(read_table(spark, base_dir, "documents"), width=4, percent=85)
 
 
+def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents that share 80% of their word pairs, and which of them stays."""
+    return sketch_join.near_duplicates(read_table(spark, base_dir, "documents"), width=2, percent=80)
+
+
 def document_likelihood(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log10 probability of every document under a language model of the documents that aren't held out."""
     return language_model.score_texts(read_table(spark, base_dir, "documents"), held_out(10))

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from farebox.llm import exact_dedup, line_dedup, ngram_join
+from farebox.llm import exact_dedup, line_dedup, near_sets, ngram_join, sketch_join
 from farebox.llm.count_tree import CountTree, least_overlap
 from farebox.llm.cuckoo import CuckooFilter
 from farebox.llm.graph import connected_components
@@ -90,33 +90,79 @@ def brute_components(rows, width, percent):
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
         sets.append({tuple(words[k : k + width]) for k in range(max(1, len(words) - width + 1))} if words else set())
     up = list(range(len(rows)))
+    links = [(a, b) for a, x in enumerate(sets) for b, y in enumerate(sets[:a]) if x and y and 100 * len(x & y) >= percent * len(x | y)]
     for _ in rows:
-        for a, x in enumerate(sets):
-            for b, y in enumerate(sets):
-                if x and y and 100 * len(x & y) >= percent * len(x | y):
-                    up[a] = up[b] = min(up[a], up[b])
+        for a, b in links:
+            up[a] = up[b] = min(up[a], up[b])
     least = {}
     for k, (i, _) in enumerate(rows):
         least[up[k]] = min(least.get(up[k], i), i)
     return sorted((i, len(s), least[up[k]] if s else i) for k, ((i, _), s) in enumerate(zip(rows, sets, strict=True)))
 
 
+def alike(draw, families, copies, length, vocabulary):
+    """Made-up texts: families that drift apart word by word."""
+    for family in range(families):
+        words = [f"w{draw.randrange(vocabulary)}" for _ in range(length)]
+        for copy in range(copies):
+            for _ in range(max(1, length // 60)):
+                words[draw.randrange(length)] = f"new{copy}"
+            yield family * 100 + copy, " ".join(words)
+
+
+def linked(operator, spark, rows, width, percent):
+    got = operator(frame(spark, rows), width=width, percent=percent)
+    return sorted((r["doc_id"], r["n_shingles"], r["component_id"]) for r in got.collect())
+
+
+JOINS = [ngram_join.link_documents, sketch_join.near_duplicates]
+
+
+@pytest.mark.parametrize("operator", JOINS)
 @pytest.mark.parametrize("chunk", [None, 3])
-def test_linked_documents_match_brute_force(spark, monkeypatch, chunk):
-    if chunk:  # cut every family into chunks that meet pair by pair
-        monkeypatch.setattr(ngram_join, "CHUNK_SHINGLES", 100)
-        monkeypatch.setattr(ngram_join, "CHUNK_SETS", chunk)
-    draw, rows = random.Random(4), [(900, None), (901, ""), (902, "two words"), (903, "Two  WORDS"), (904, " x ")]
-    for family in range(6):
-        words = [f"w{draw.randrange(500)}" for _ in range(60)]
-        for copy in range(9):
-            words[draw.randrange(60)] = f"new{copy}"
-            rows.append((family * 20 + copy, " ".join(words)))
-    rows += [(800, rows[5][1])] * 2
-    got = ngram_join.link_documents(frame(spark, rows), width=4, percent=85).collect()
-    assert sorted(map(tuple, got)) == brute_components(rows, 4, 85)
-
-
-def test_linking_an_empty_table(spark):
-    assert ngram_join.link_documents(frame(spark, [])).count() == 0
+def test_linked_documents_match_brute_force(spark, monkeypatch, operator, chunk):
+    if chunk:  # cut every group into chunks that meet pair by pair
+        monkeypatch.setattr(near_sets, "CHUNK_SHINGLES", 100)
+        monkeypatch.setattr(near_sets, "CHUNK_SETS", chunk)
+    draw = random.Random(4)
+    rows = [(9900, None), (9901, ""), (9902, "two words"), (9903, "Two  WORDS"), (9904, " x "), *alike(draw, 6, 9, 60, 500)]
+    rows += [(9800, rows[5][1])] * 2
+    assert linked(operator, spark, rows, 4, 85) == brute_components(rows, 4, 85)
+
+
+@pytest.mark.parametrize("operator", JOINS)
+def test_long_texts_and_large_groups_match_brute_force(spark, operator):
+    draw = random.Random(5)
+    rows = [*alike(draw, 3, 5, 7000, 3000), *((1000 + i, t) for i, t in alike(draw, 2, 60, 90, 40))]
+    assert linked(operator, spark, rows, 2, 80) == brute_components(rows, 2, 80)
+
+
+@pytest.mark.parametrize("comparison", [ngram_join.CountVectors(80), sketch_join.Sketches(80)])
+def test_comparisons_miss_no_similar_pair_and_spare_unlike_ones(comparison):
+    draw, sets = np.random.default_rng(3), []
+    for size in (5, 40, 70, 300, 6000, 20_000):
+        for _ in range(12):
+            own = draw.integers(0, 2**63, size)
+            sets += [np.unique(x.astype(np.uint64)) for x in (own, np.concatenate((own[size // 10 :], draw.integers(0, 2**63, size // 12))))]
+    sizes = np.array([len(x) for x in sets])
+    marks = comparison.marks(np.concatenate(sets), np.concatenate(([0], np.cumsum(sizes))))
+    groups = near_sets.Groups(np.zeros(1, np.int64), len(sets))
+    found = {tuple(sorted(p)) for a, b in comparison.near(sizes, marks, groups) for p in zip(a.tolist(), b.tolist(), strict=True)}
+    wanted = {(k, k + 1) for k in range(0, len(sets), 2) if near_sets.similar(sets[k], sets[k + 1], 80)}
+    assert len(wanted) > 60 and wanted <= found and len(found) < 2 * len(wanted)
+
+
+@pytest.mark.parametrize("operator", JOINS)
+def test_linking_an_empty_table(spark, operator):
+    assert operator(frame(spark, [])).count() == 0
+
+
+def test_one_document_of_each_group_is_kept(spark):
+    text = " ".join(f"river{i}" for i in range(40))
+    rows = [(4, text), (2, text + " end"), (9, "other words"), (7, ""), (8, None), (None, text), (None, "no id here")]
+    got = {(r["doc_id"], r["component_id"], r["kept"]) for r in sketch_join.near_duplicates(frame(spark, rows)).collect()}
+    assert got == {(4, 2, False), (2, 2, True), (9, 9, True), (7, 7, True), (8, 8, True), (None, 2, False), (None, None, True)}
+
+
+def test_the_hash_of_an_empty_text(spark):
     assert hashlib.sha256(b"").hexdigest() in {r["text_sha256"] for r in exact_dedup.exact_duplicates(frame(spark, [(1, None)])).collect()}
