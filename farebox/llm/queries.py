@@ -10,7 +10,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import exact_dedup, language_model, line_dedup, mixing, ngram_join, piece_codec, quality, sketch_join, token_counts, warc
+from farebox.llm import (
+    exact_dedup,
+    fill_in_middle,
+    language_model,
+    line_dedup,
+    mixing,
+    ngram_join,
+    piece_codec,
+    quality,
+    sketch_join,
+    token_counts,
+    warc,
+)
 from farebox.session import new_work_dir
 from farebox.sources.tables import read_table
 
@@ -97,6 +109,13 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return sketch_join.near_duplicates(read_table(spark, base_dir, "documents"), width=2, percent=80)
 
 
+def middle_examples(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How every document is cut and rearranged to train filling gaps, with digests of the example and of the text restored from it."""
+    made = fill_in_middle.fill_in_middle(read_table(spark, base_dir, "documents").select("doc_id", "text"), with_output=False)
+    columns = ("form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256")
+    return made.select("doc_id", F.col("n_lines").alias("n"), *columns)
+
+
 def document_likelihood(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log10 probability of every document under a language model of the documents that aren't held out."""
     return language_model.score_texts(read_table(spark, base_dir, "documents"), held_out(10))

@@ -8,12 +8,13 @@ import pyarrow.compute as pc
 import xxhash
 
 
-def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def split_words(texts: pa.Array, lower: bool = True) -> tuple[pa.Array, np.ndarray]:
     """All words of a batch of texts, and where each text's words start (one more entry than texts).
 
-    Words are separated by ASCII white space, and A-Z count as lower case.  NULL has none.
+    Words are separated by ASCII white space, and A-Z become lower case if asked.  NULL has none.
     """
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    texts = pc.fill_null(texts, "")
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
     words, starts = lists.flatten(), np.concatenate(([0], np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))))
     filled = pc.greater(pc.binary_length(words), 0).to_numpy(zero_copy_only=False)
     if not filled.all():  # outer blanks leave empty words
