@@ -200,3 +200,24 @@ def point_in_time_enrich(
         "dropoff_borough",
         "dropoff_version",
     )
+
+
+def version_impact(versions: DataFrame, clean: DataFrame) -> DataFrame:
+    """Trips and revenue reported under each of some zone versions, unused ones included.
+
+    A trip uses a version of its pickup or dropoff location that is valid at pickup time; one that starts and ends
+    there counts once in ``trips`` and ``revenue``.
+    """
+    own = ["sk_zone_id", "zone_bk_location_id", "version", "zone_name", "created_by"]
+    side = bounded_broadcast(versions.select("sk_zone_id", "zone_bk_location_id", "effective_from_ts", "effective_to_ts"))
+    location = F.explode(F.array_distinct(F.array("PULocationID", "DOLocationID")))
+    ends = clean.select("PULocationID", "DOLocationID", "total_amount", ntz_as_utc_instant("pickup_ts").alias("at"), location.alias("location"))
+    valid = (F.col("effective_from_ts") <= F.col("at")) & (F.col("effective_to_ts").isNull() | (F.col("at") < F.col("effective_to_ts")))
+    used = ends.join(side, (F.col("location") == F.col("zone_bk_location_id")) & valid).groupBy("sk_zone_id").agg(
+        F.count_if(F.col("PULocationID") == F.col("location")).alias("pickups"),
+        F.count_if(F.col("DOLocationID") == F.col("location")).alias("dropoffs"),
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("total_amount").alias("revenue"),
+    )
+    counts = [F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c) for c in ("pickups", "dropoffs", "trips")]
+    return versions.select(*own).join(used, "sk_zone_id", "left").select(*own, *counts, F.coalesce("revenue", F.lit(0.0)).alias("revenue"))

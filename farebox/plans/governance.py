@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from farebox.functions.times import utc_month_start
 from farebox.operators import audit, governed, history
 from farebox.schemas import AUDIT_COLUMNS, GOVERNED_HISTORY, ZONE_COMMANDS
 from farebox.session import new_work_dir
@@ -103,7 +104,7 @@ def command_apply_job(
       deterministic ids, and applied sequence numbers after anti-joining on
       ``seq``.
     * Rejected commands are written to ``out_dir/rejects``.  With ``strict`` the job raises
-      ``RejectedCommand`` instead, before it has written anything but the note on its inputs.
+      ``RejectedCommand`` instead and leaves ``out_dir`` untouched, so that the corrected log can go there.
     * Without a history (``history_path`` None or absent) the log starts one.
     * ``out_dir`` serves one log and history; another is refused before anything is applied.
 
@@ -115,13 +116,17 @@ def command_apply_job(
     """
     hist = sinks.read_or_empty(spark, history_path, GOVERNED_HISTORY)
     cmds = spark.read.schema(ZONE_COMMANDS).parquet(commands_path)
-    _claim_folder(spark, cmds, history_path, out_dir)
+    log = cmds
+    if not strict:
+        _claim_folder(spark, log, history_path, out_dir)
     if applied_seq_path and sinks.path_exists(spark, f"{applied_seq_path}/_SUCCESS"):
         seen = spark.read.parquet(applied_seq_path).select("seq")
         cmds = cmds.join(seen, "seq", "left_anti")
     result = governed.apply_commands(hist, cmds)
     if strict and (first := result.rejects.orderBy("seq").first()):
         raise RejectedCommand(first.asDict())
+    if strict:
+        _claim_folder(spark, log, history_path, out_dir)
     paths = {"history": f"{out_dir}/history", "rejects": f"{out_dir}/rejects"}
     for name, df in (("history", result.history), ("rejects", result.rejects)):
         if not sinks.path_exists(spark, f"{paths[name]}/_SUCCESS"):
@@ -168,7 +173,7 @@ def mdm_strict_apply(spark: SparkSession, base_dir: str) -> DataFrame:
 def mdm_actor_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Governed commands per actor, month, type and outcome, to see who changes zones and how often it fails."""
     rejects = _apply(spark, base_dir).rejects.select("seq", "reject_reason")
-    month = F.to_date(F.date_trunc("month", "at_ts")).alias("month")
+    month = utc_month_start("at_ts").alias("month")
     keys = ["actor", "month", "command"]
     commands = _commands(spark, base_dir).dropDuplicates(["seq"]).select("seq", "actor", month, "command").join(rejects, "seq", "left")
     counted = commands.groupBy(*keys, "reject_reason").agg(F.count(F.lit(1)).alias("commands"))

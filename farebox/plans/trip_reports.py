@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.rules import AMOUNT_RANGE, DISTANCE_RANGE, TIME_ORDER
-from farebox.operators import approx, enrich, quality, reports, trips
+from farebox.operators import approx, enrich, feed, quality, reports, trips
 from farebox.operators.snapshot import normalize_lookup
 from farebox.sources.tables import read_table
 
@@ -178,3 +178,21 @@ def zone_normalize(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def trips_amount_consistency(spark: SparkSession, base_dir: str, tolerance: float = 5.0) -> DataFrame:
     return reports.amount_consistency(clean(spark, base_dir), tolerance)
+
+
+def trips_feed_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed.feed_gaps(trips.dedup_trips(staged(spark, base_dir)))
+
+
+def trips_column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed.column_profile(staged(spark, base_dir))
+
+
+def quality_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed.quality_drift(staged(spark, base_dir))
+
+
+def mdm_pending_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The versions that wait for approval, with the trips reported under them."""
+    pending = read_table(spark, base_dir, "zone_history").where(F.col("is_current") & F.col("approved_at").isNull())
+    return enrich.version_impact(pending, clean(spark, base_dir))

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.operators import enrich, snapshot
+from farebox.operators import enrich, golden, snapshot
 from farebox.schemas import SNAPSHOT_HISTORY, ZONE_LOOKUP
 from farebox.session import new_work_dir
 from farebox.sources import sinks
@@ -173,3 +173,26 @@ def scd2_snapshot_refresh(spark: SparkSession, base_dir: str, snapshot_date=None
         sinks.write_new(_history_before(acc, day), history_path)
     paths = snapshot_refresh_job(spark, lookup_path, history_path, f"{work}/run", day)
     return spark.read.schema(SNAPSHOT_HISTORY).parquet(paths["history"])
+
+
+def golden_build_job(spark: SparkSession, history: DataFrame, lookup: DataFrame, out_dir: str) -> dict[str, str]:
+    """Build the golden zones from the governed history and the latest lookup, and write them below ``out_dir``.
+
+    ``crosswalk`` has one active mapping per location and ``golden`` one current row per golden zone, as trip enrichment
+    reads them; ``located`` has every location with its golden zone and the source of its name.
+    """
+    validated = snapshot.validate_lookup(snapshot.normalize_lookup(lookup))
+    day = _day(snapshot.accepted(validated), _pick(lookup_dates(validated), None, -1))
+    paths = {k: f"{out_dir}/{k}" for k in ("located", "crosswalk", "golden")}
+    sinks.write_new(golden.golden_zones(golden.located_zones(history, day)), paths["located"])
+    located = spark.read.parquet(paths["located"])
+    sinks.write_new(located.select("location_id", "golden_zone_id", F.lit(True).alias("active_flag")), paths["crosswalk"])
+    lowest = located.where(F.col("location_id") == F.col("golden_zone_id"))
+    sinks.write_new(lowest.select("golden_zone_id", "canonical_zone_name", "borough", F.lit(True).alias("current_flag")), paths["golden"])
+    return paths
+
+
+def zone_golden_build(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "golden-build")
+    paths = golden_build_job(spark, read_table(spark, base_dir, "zone_history"), _lookup(spark, base_dir), out)
+    return spark.read.parquet(paths["located"])

@@ -232,3 +232,34 @@ def test_applied_history_keeps_one_current_row_per_clean_key(spark, data_root, t
     per_key = after.groupBy("zone_bk_location_id").agg(F.sum(F.col("is_current").cast("int")).alias("cur_after"))
     joined = per_key.join(before, "zone_bk_location_id", "left").where(F.coalesce(F.col("cur_before"), F.lit(0)) <= 1)
     assert joined.where(F.col("cur_after") > 1).count() == 0
+
+
+def test_a_refused_log_leaves_the_folder_to_the_corrected_one(spark, small_dir, scratch):
+    from farebox.plans import governance
+
+    hist, out = os.path.join(small_dir, "zone_history.parquet"), f"{scratch}/strict"
+    log = read_table(spark, small_dir, "zone_commands")
+    log.write.parquet(f"{scratch}/bad")
+    with pytest.raises(governance.RejectedCommand):
+        governance.command_apply_job(spark, hist, f"{scratch}/bad", out, strict=True)
+    assert not os.path.exists(out)
+    rejected = governed.apply_commands(spark.read.parquet(hist), log.where("command = 'UPSERT'")).rejects.select("location_id")
+    log.where("command = 'UPSERT' AND location_id IS NOT NULL").join(rejected, "location_id", "left_anti").write.parquet(f"{scratch}/good")
+    paths = governance.command_apply_job(spark, hist, f"{scratch}/good", out, strict=True)
+    good = spark.read.parquet(f"{scratch}/good")
+    wanted = governed.apply_commands(spark.read.parquet(hist), good)
+    assert good.count() > 10 and spark.read.parquet(paths["rejects"]).count() == 0
+    assert sorted(map(str, spark.read.parquet(paths["history"]).collect())) == sorted(map(str, wanted.history.collect()))
+
+
+def test_months_of_activity_do_not_follow_the_session_time_zone(spark, small_dir):
+    from farebox.plans import governance
+
+    found = []
+    for zone in ("UTC", "America/Los_Angeles"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            found.append(sorted(map(str, governance.mdm_actor_activity(spark, small_dir).collect())))
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert found[0] == found[1]

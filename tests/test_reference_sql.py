@@ -6,11 +6,11 @@ from pathlib import Path
 import pytest
 
 import farebox
-from farebox.plans import governance, streams, trip_jobs, trip_reports, zone_snapshots
+from farebox.plans import governance, streams, trip_deliveries, trip_jobs, trip_reports, zone_snapshots
 from tests.sql_compare import compare
 
 SQL_FILES = sorted(Path(farebox.__file__).parent.glob("**/*.sql"))
-MODULES = [trip_reports, trip_jobs, zone_snapshots, governance, streams]
+MODULES = [trip_reports, trip_deliveries, trip_jobs, zone_snapshots, governance, streams]
 
 
 def query_function(name):
