@@ -36,7 +36,7 @@ KEPT = 64
 CHANCE = 1e-12
 COUNTERS = 1 << 20
 SEGMENT = 1 << 12
-TEXTS_AT_ONCE = 1000
+TEXTS_AT_ONCE = 500
 CHUNK_SETS = 20_000
 CHUNK_SHINGLES = 4_000_000
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5)]
@@ -58,6 +58,11 @@ class Comparison(ABC):
     def near(self, sizes: np.ndarray, marks: list[bytes], groups: Groups) -> Pairs:
         """Pairs of sets of the same group that may be similar; those that ``groups`` has connected may be left out."""
 
+    def near_whole(self, items: list[np.ndarray], groups: Groups) -> Pairs:
+        """The same, for the sets of one group whose items are at hand."""
+        sizes = np.array([len(x) for x in items])
+        yield from self.near(sizes, self.marks(np.concatenate(items), np.concatenate(([0], np.cumsum(sizes)))), groups)
+
 
 class Groups:
     """Which sets are connected so far.  Sets that start in different blocks never are."""
@@ -293,9 +298,8 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 
 def linked(items: list[np.ndarray], comparison: Comparison) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect all sets of a group that are similar, directly or through others."""
-    groups, sizes = Groups(np.zeros(1, np.int64), len(items)), np.array([len(x) for x in items])
-    marks = comparison.marks(np.concatenate(items), np.concatenate(([0], np.cumsum(sizes))))
-    for left, right in comparison.near(sizes, marks, groups):
+    groups = Groups(np.zeros(1, np.int64), len(items))
+    for left, right in comparison.near_whole(items, groups):
         for a, b in zip(left.tolist(), right.tolist(), strict=True):
             if groups.labels[a] != groups.labels[b] and similar(items[a], items[b], comparison.percent):
                 groups.merge(a, b)

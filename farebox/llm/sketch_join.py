@@ -8,74 +8,99 @@ clearly short are left out.  ``near_sets`` says how sets meet and verifies the r
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.llm.near_sets import KEPT, Comparison, Groups, Pairs, least_shared, link_similar
 
-NOTHING = np.uint32(0xFFFFFFFF)
+NOTHING = np.uint64(2**64 - 1)
 SMALL_BLOCK = 32
 PAIRS_AT_ONCE = 1 << 14
+#: Retained values are marked in that many 64-bit words, for the first look at sets that meet.
+WORDS = 4
 
 
 class Sketches(Comparison):
-    def marks(self, items: np.ndarray, starts: np.ndarray) -> list[bytes]:
-        short = (items >> np.uint64(32)).astype(np.uint32)
-        return [short[a : min(b, a + KEPT)].tobytes() for a, b in zip(starts[:-1], starts[1:], strict=True)]
+    def needed(self, sizes: np.ndarray) -> np.ndarray:
+        """How many retained values a set shares at least with the sketch of any similar one."""
+        return np.minimum(least_shared(self.percent), -(-self.percent * sizes // 100))
 
-    def may_be_similar(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Whether the sketch of each union allows for the similarity.  Small unions are known whole."""
-        out = np.empty(len(left), dtype=bool)
-        for at in range(0, len(left), PAIRS_AT_ONCE):
-            both = np.concatenate((left[at : at + PAIRS_AT_ONCE], right[at : at + PAIRS_AT_ONCE]), axis=1)
-            both.sort(axis=1)
-            again = np.zeros(both.shape, dtype=bool)
-            again[:, 1:] = both[:, 1:] == both[:, :-1]
-            place = np.cumsum(~again, axis=1)
-            used = (both != NOTHING) & (place <= KEPT)
-            shared, union = (again & used).sum(axis=1), (~again & used).sum(axis=1)
-            out[at : at + len(both)] = np.where(union < KEPT, 100 * shared >= self.percent * union, shared >= least_shared(self.percent))
-        return out
+    def marks(self, items: np.ndarray, starts: np.ndarray) -> list[bytes]:
+        """One bit for each retained value."""
+        lengths = np.minimum(np.diff(starts), KEPT)
+        owner = np.repeat(np.arange(len(lengths)), lengths)
+        kept = items[np.arange(len(owner)) - np.repeat(np.cumsum(lengths) - lengths, lengths) + starts[owner]]
+        bits = np.zeros((len(lengths), WORDS * 64), dtype=bool)
+        bits[owner, (kept % np.uint64(WORDS * 64)).astype(np.int64)] = True
+        return [x.tobytes() for x in np.packbits(bits, axis=1)]
 
     def near(self, sizes: np.ndarray, marks: list[bytes], groups: Groups) -> Pairs:
-        sketches = np.full((len(marks), KEPT), NOTHING)
-        held = np.arange(KEPT) < np.minimum(sizes, KEPT)[:, None]
-        sketches[held] = np.frombuffer(b"".join(marks), dtype=np.uint32)
-        block, counts = groups.block, groups.ends - groups.starts
+        """Pairs whose marks have enough bits in common; values that share a bit in one set may do so in both."""
+        bits = np.frombuffer(b"".join(marks), dtype=np.uint64).reshape(-1, WORDS)
+        doubled = np.minimum(sizes, KEPT) - np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
+        needed, block, counts = self.needed(sizes), groups.block, groups.ends - groups.starts
+
+        def pass_on(a, b):
+            shared = np.bitwise_count(bits[a] & bits[b]).sum(axis=-1, dtype=np.int64) + np.minimum(doubled[a], doubled[b])
+            alike = 100 * np.minimum(sizes[a], sizes[b]) >= self.percent * np.maximum(sizes[a], sizes[b])
+            return alike & (shared >= np.maximum(needed[a], needed[b]))
+
         small = (counts <= SMALL_BLOCK)[block]
         for gap in range(1, SMALL_BLOCK):
             a = np.flatnonzero((block[:-gap] == block[gap:]) & small[gap:])
             if not len(a):
                 break
-            least, most = np.minimum(sizes[a], sizes[a + gap]), np.maximum(sizes[a], sizes[a + gap])
-            a = a[100 * least >= self.percent * most]
-            a = a[self.may_be_similar(sketches[a], sketches[a + gap])]
+            a = a[pass_on(a, a + gap)]
             yield a, a + gap
         for start, end in zip(groups.starts[counts > SMALL_BLOCK].tolist(), groups.ends[counts > SMALL_BLOCK].tolist(), strict=True):
-            for a, b in self._listed(sketches[start:end], sizes[start:end], groups.labels[start:end]):
-                yield a + start, b + start
+            for x, apart in self._rounds(sizes[start:end], groups.labels[start:end]):
+                others = start + apart
+                others = others[pass_on(start + x, others)]
+                yield np.full(len(others), start + x), others
 
-    def _listed(self, sketches: np.ndarray, sizes: np.ndarray, labels: np.ndarray) -> Pairs:
-        """Pairs of a large group, found through the lists of its retained values.
+    @staticmethod
+    def _rounds(sizes: np.ndarray, labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each set with those it isn't connected with by then.
 
         After one set has met all others, those connected with it needn't meet each other, so that a group
-        of copies takes one pass.
+        of copies takes one round.
         """
-        values, codes = np.unique(sketches, return_inverse=True)
-        codes = codes.reshape(sketches.shape)
-        members = np.argsort(codes, axis=None, kind="stable") // KEPT
-        ends = np.concatenate(([0], np.cumsum(np.bincount(codes.ravel()))))
-        least = np.minimum(least_shared(self.percent), -(-self.percent * sizes // 100))
         first = int(np.argsort(sizes, kind="stable")[len(sizes) // 2])
-        for x in [first, *range(len(sizes))]:
-            if x != first and labels[x] == labels[first]:
-                continue
-            own = codes[x, : min(sizes[x], KEPT)]
-            overlap = np.bincount(np.concatenate([members[ends[c] : ends[c + 1]] for c in own]), minlength=len(sizes))
-            others = np.flatnonzero((overlap >= least[x]) & (labels != labels[x]))
-            others = others[100 * np.minimum(sizes[x], sizes[others]) >= self.percent * np.maximum(sizes[x], sizes[others])]
-            others = others[self.may_be_similar(np.broadcast_to(sketches[x], (len(others), KEPT)), sketches[others])]
+        yield first, np.flatnonzero(labels != labels[first])
+        for x in range(len(sizes)):
+            if labels[x] != labels[first]:
+                yield x, np.flatnonzero(labels != labels[x])
+
+    def estimated(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether the sketch of each union allows for the similarity.  Small unions are known whole."""
+        out = np.empty(len(left), dtype=bool)
+        for at in range(0, len(left), PAIRS_AT_ONCE):
+            both = np.concatenate((left[at : at + PAIRS_AT_ONCE], right[at : at + PAIRS_AT_ONCE]), axis=1)
+            both.sort(axis=1)
+            again = np.zeros(both.shape, dtype=bool)
+            again[:, 1:] = both[:, 1:] == both[:, :-1]
+            used = (both != NOTHING) & (np.cumsum(~again, axis=1) <= KEPT)
+            shared, union = (again & used).sum(axis=1), (~again & used).sum(axis=1)
+            out[at : at + len(both)] = np.where(union < KEPT, 100 * shared >= self.percent * union, shared >= least_shared(self.percent))
+        return out
+
+    def near_whole(self, items: list[np.ndarray], groups: Groups) -> Pairs:
+        """Pairs that the inverted lists of retained values and then the sketches of their unions let pass."""
+        sizes = np.array([len(x) for x in items])
+        sketches = np.full((len(items), KEPT), NOTHING)
+        for sketch, own in zip(sketches, items, strict=True):
+            sketch[: min(len(own), KEPT)] = own[:KEPT]
+        codes = np.unique(sketches, return_inverse=True)[1].reshape(sketches.shape)
+        listed = np.argsort(codes, axis=None, kind="stable") // KEPT
+        ends, needed = np.concatenate(([0], np.cumsum(np.bincount(codes.ravel())))), self.needed(sizes)
+        for x, apart in self._rounds(sizes, groups.labels):
+            lists = [listed[ends[c] : ends[c + 1]] for c in codes[x, : min(sizes[x], KEPT)]]
+            overlap = np.bincount(np.concatenate(lists), minlength=len(sizes))
+            others = apart[overlap[apart] >= np.maximum(needed[x], needed[apart])]
+            others = others[self.estimated(np.broadcast_to(sketches[x], (len(others), KEPT)), sketches[others])]
             yield np.full(len(others), x), others
 
 

@@ -147,9 +147,10 @@ def test_comparisons_miss_no_similar_pair_and_spare_unlike_ones(comparison):
     sizes = np.array([len(x) for x in sets])
     marks = comparison.marks(np.concatenate(sets), np.concatenate(([0], np.cumsum(sizes))))
     groups = near_sets.Groups(np.zeros(1, np.int64), len(sets))
-    found = {tuple(sorted(p)) for a, b in comparison.near(sizes, marks, groups) for p in zip(a.tolist(), b.tolist(), strict=True)}
     wanted = {(k, k + 1) for k in range(0, len(sets), 2) if near_sets.similar(sets[k], sets[k + 1], 80)}
-    assert len(wanted) > 60 and wanted <= found and len(found) < 2 * len(wanted)
+    for pairs in (comparison.near(sizes, marks, groups), comparison.near_whole(sets, groups)):
+        found = {tuple(sorted(p)) for a, b in pairs for p in zip(a.tolist(), b.tolist(), strict=True)}
+        assert len(wanted) > 60 and wanted <= found and len(found) < 2 * len(wanted)
 
 
 @pytest.mark.parametrize("operator", JOINS)
