@@ -19,6 +19,7 @@ from pathlib import Path
 BLANK = "▁"
 CACHED_ARCS = 500_000
 CACHED_WORDS = 300_000
+CACHED_WAYS = 200_000
 
 
 @dataclass(frozen=True)
@@ -74,7 +75,8 @@ class Transducer:
         apart = sorted(self.alphabet - set(model.ids))
         self.names = [*model.pieces, *apart]
         self.known = model.ids | {c: len(model.pieces) + k for k, c in enumerate(apart)}
-        self.heads = {t[:k] for t in self.known for k in range(len(t) + 1)} | {""}
+        self.next, self.shorter, self.endings = self.automaton()
+        self.ways = 0
         self.courses: dict[str, tuple[bool, list[tuple[float, str, str]]]] = {}
         self.arcs = Arcs(self)
         self.counts = Remembered(self.count)
@@ -84,6 +86,29 @@ class Transducer:
         inner = any(" " in t.lstrip(" ") for t in model.ids)
         self.chunks = re.compile(r"[\s\S]+" if inner or "\n" in self.alphabet else r" *[^ \n]+| +|\n")
 
+    def automaton(self) -> tuple[list[dict[str, int]], list[int], list[list[tuple[int, int]]]]:
+        """The beginnings of pieces as nodes, the empty one first.
+
+        Gives where a character leads from each, the node of its longest shorter ending, and the pieces of two or more
+        characters that end it, longest first, as their length and state.
+        """
+        heads = sorted({t[:k] for t in self.known for k in range(len(t) + 1)}, key=len)
+        number = {t: i for i, t in enumerate(heads)}
+        after: list[dict[str, int]] = [{} for _ in heads]
+        shorter, endings = [0] * len(heads), [[] for _ in heads]
+        for node, text in enumerate(heads[1:], 1):
+            parent = number[text[:-1]]
+            after[parent][text[-1]] = node
+            link = parent
+            while link:
+                link = shorter[link]
+                if (found := number.get(heads[link] + text[-1])) is not None:
+                    shorter[node] = found
+                    break
+            own = [(len(text), self.known[text])] if len(text) > 1 and text in self.known else []
+            endings[node] = own + endings[shorter[node]]
+        return after, shorter, endings
+
     def course(self, piece: str) -> tuple[bool, list[tuple[float, str, str]]]:
         """How a piece comes about from its characters: the best-scored neighbours merge, leftmost first.
 
@@ -121,21 +146,31 @@ class Transducer:
             else:
                 j += 1
 
+    def led(self, node: int, char: str) -> int:
+        """Where a character leads that no longer beginning has next.  The first such ways are kept."""
+        at = node
+        while (to := self.next[at].get(char)) is None and at:
+            at = self.shorter[at]
+        if self.ways < CACHED_WAYS:
+            self.next[node][char] = to or 0
+            self.ways += 1
+        return to or 0
+
     def path(self, chunk: str) -> list[tuple[int, str]]:
         """States that a chunk leads through, each with the text read on the way to it, last one first."""
-        known, arcs, heads, size = self.known, self.arcs, self.heads, len(self.names)
-        states, starts, first = [0], [0], 0
-        for end in range(1, len(chunk) + 1):
-            while chunk[first:end] not in heads:
-                first += 1
+        known, arcs, size = self.known, self.arcs, len(self.names)
+        after, endings = self.next, self.endings
+        states, starts, node = [0], [0], 0
+        for end, char in enumerate(chunk, 1):
+            to = after[node].get(char)
+            node = self.led(node, char) if to is None else to
             # The longest piece that may end here; if there is none, the character stands alone.
-            for at in range(first, end - 1):
-                state = known.get(chunk[at:end])
-                if state is not None and arcs[states[at] * size + state]:
+            for length, state in endings[node]:
+                if arcs[states[end - length] * size + state]:
+                    at = end - length
                     break
             else:
-                at = end - 1
-                state = known.get(chunk[at], 0)
+                at, state = end - 1, known.get(char, 0)
             states.append(state)
             starts.append(at)
         out, end = [], len(chunk)
@@ -153,9 +188,12 @@ class Transducer:
         return sum(1 if self.is_piece(state) else len(read.encode()) for state, read in self.path(chunk))
 
     def piece_ids(self, chunk: str) -> tuple[int, ...]:
-        byte_ids, out = self.model.byte_ids, []
+        byte_ids, out, pieces = self.model.byte_ids, [], len(self.model.pieces)
         for state, read in reversed(self.path(chunk)):
-            out += (state,) if self.is_piece(state) else [byte_ids[b] for b in read.encode()]
+            if 0 < state < pieces:
+                out.append(state)
+            else:
+                out += [byte_ids[b] for b in read.encode()]
         return tuple(out)
 
     def prepared(self, text: str | None) -> str:
