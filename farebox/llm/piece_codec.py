@@ -9,19 +9,15 @@ the model's encoding.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm.pieces import PieceModel, load_model
+from farebox.llm.pieces import PieceModel, load_model, portions
 from farebox.session import ship_package
 
-#: Results are handed on after so many texts, so that a worker holds few of them.
-TEXTS_AT_ONCE = 256
-
 
 def encoder(spark: SparkSession, model: PieceModel) -> Column:
     """A function of a text column that gives its piece ids."""
@@ -32,14 +28,11 @@ def encoder(spark: SparkSession, model: PieceModel) -> Column:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         transducer = sent.value.transducer
         known = transducer.ids
-
-        def ids_of(text: str) -> np.ndarray:
-            chunks = transducer.chunks.findall(transducer.prepared(text))
-            return np.fromiter(chain.from_iterable(known[c] for c in chunks), dtype=np.int32)
-
         for texts in batches:
-            for at in range(0, len(texts), TEXTS_AT_ONCE):
-                yield pd.Series([ids_of(t) for t in texts.iloc[at : at + TEXTS_AT_ONCE]])
+            for portion in portions(texts):
+                chunks = [transducer.chunks.findall(transducer.prepared(t)) for t in portion]
+                known.learn(chunks)
+                yield pd.Series([np.frombuffer(b"".join(map(known.__getitem__, c)), dtype=np.int32) for c in chunks])
 
     return encode
 
@@ -55,7 +48,7 @@ def decoder(spark: SparkSession, model: PieceModel) -> Column:
         for value, i in enumerate(model.byte_ids):
             table[i] = bytes([value])
         for rows in batches:
-            texts = (b"".join([table[i] for i in ids.tolist()]).decode("utf-8", "replace") for ids in rows)
+            texts = (b"".join(map(table.__getitem__, ids.tolist())).decode("utf-8", "replace") for ids in rows)
             yield pd.Series([t[1:] if model.leading_blank else t for t in texts], dtype=object)
 
     return decode

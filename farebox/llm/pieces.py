@@ -12,14 +12,22 @@ Blanks are written as spaces here; models write them as U+2581.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
+
+from farebox.llm.word_paths import GAP, LONGEST_WORD, WordPaths
+
 BLANK = "▁"
 CACHED_ARCS = 500_000
-CACHED_WORDS = 300_000
+CACHED_WORDS = 250_000
 CACHED_WAYS = 200_000
+#: Texts are read together up to so many characters, so that a worker holds few chunks at a time.
+CHARACTERS_AT_ONCE = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -61,6 +69,19 @@ def load_model(path: str) -> PieceModel:
     )
 
 
+def portions(texts: Iterable[str]) -> Iterator[list[str]]:
+    """Texts in order, in lists of about ``CHARACTERS_AT_ONCE`` characters."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text)
+        size += len(text)
+        if size >= CHARACTERS_AT_ONCE:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
 class Transducer:
     """Reads a text and knows the last piece of every prefix.
 
@@ -75,24 +96,25 @@ class Transducer:
         apart = sorted(self.alphabet - set(model.ids))
         self.names = [*model.pieces, *apart]
         self.known = model.ids | {c: len(model.pieces) + k for k, c in enumerate(apart)}
-        self.next, self.shorter, self.endings = self.automaton()
+        heads = sorted({t[:k] for t in self.known for k in range(len(t) + 1)}, key=len)
+        self.next, self.shorter, self.endings = self.automaton(heads)
         self.ways = 0
         self.courses: dict[str, tuple[bool, list[tuple[float, str, str]]]] = {}
         self.arcs = Arcs(self)
-        self.counts = Remembered(self.count)
-        self.ids = Remembered(self.piece_ids)
+        self.words = WordPaths(self, heads)
+        self.counts = Remembered(self.counts_of)
+        self.ids = Remembered(self.ids_of)
         # No piece holds a blank after another character or a character outside the alphabet, so that
         # texts can be cut there and the parts be read on their own.
         inner = any(" " in t.lstrip(" ") for t in model.ids)
         self.chunks = re.compile(r"[\s\S]+" if inner or "\n" in self.alphabet else r" *[^ \n]+| +|\n")
 
-    def automaton(self) -> tuple[list[dict[str, int]], list[int], list[list[tuple[int, int]]]]:
-        """The beginnings of pieces as nodes, the empty one first.
+    def automaton(self, heads: list[str]) -> tuple[list[dict[str, int]], list[int], list[list[tuple[int, int]]]]:
+        """The beginnings of pieces, ``heads``, as nodes, the empty one first.
 
         Gives where a character leads from each, the node of its longest shorter ending, and the pieces of two or more
         characters that end it, longest first, as their length and state.
         """
-        heads = sorted({t[:k] for t in self.known for k in range(len(t) + 1)}, key=len)
         number = {t: i for i, t in enumerate(heads)}
         after: list[dict[str, int]] = [{} for _ in heads]
         shorter, endings = [0] * len(heads), [[] for _ in heads]
@@ -196,6 +218,29 @@ class Transducer:
                 out += [byte_ids[b] for b in read.encode()]
         return tuple(out)
 
+    def followed(self, chunks: list[str]) -> tuple[list[str], np.ndarray, np.ndarray, list[str]]:
+        """Short chunks with their states, as ``WordPaths.follow`` gives them, and the chunks that need a path of their own.
+
+        These are long or have characters that are written as bytes.
+        """
+        short = [c for c in chunks if len(c) <= LONGEST_WORD and GAP not in c]
+        states, ends = self.words.follow(short)
+        as_bytes = np.concatenate(([0], np.cumsum((states == 0) | (states >= len(self.model.pieces)))))[ends]
+        apart = [short[i] for i in np.flatnonzero(np.diff(as_bytes))]
+        return short, states, ends, apart + [c for c in chunks if len(c) > LONGEST_WORD or GAP in c]
+
+    def ids_of(self, chunks: list[str]) -> dict[str, bytes]:
+        """The piece ids of each chunk, four bytes for each."""
+        short, states, ends, apart = self.followed(chunks)
+        ids, cuts = states.astype(np.int32).tobytes(), (4 * ends).tolist()
+        found = dict(zip(short, [ids[a:b] for a, b in pairwise(cuts)], strict=True))
+        return found | {c: np.array(self.piece_ids(c), dtype=np.int32).tobytes() for c in apart}
+
+    def counts_of(self, chunks: list[str]) -> dict[str, int]:
+        """The number of tokens of each chunk."""
+        short, _, ends, apart = self.followed(chunks)
+        return dict(zip(short, np.diff(ends).tolist(), strict=True)) | {c: self.count(c) for c in apart}
+
     def prepared(self, text: str | None) -> str:
         """The text as the model reads it: blanks alike and one put in front."""
         return (" " if self.model.leading_blank else "") + text.replace(BLANK, " ") if text else ""
@@ -220,13 +265,17 @@ class Arcs(dict):
 
 
 class Remembered(dict):
-    """What a function gives for each chunk.  The first chunks are kept, as arcs are."""
+    """What a function gives for each chunk.  The first chunks are kept; frequent ones come early."""
 
     def __init__(self, function):
         self.function = function
-
-    def __missing__(self, chunk: str):
-        value = self.function(chunk)
-        if len(chunk) < 64 and len(self) < CACHED_WORDS:
-            self[chunk] = value
-        return value
+        self.passing: list[str] = []
+
+    def learn(self, texts: list[list[str]]) -> None:
+        """Make all chunks of ``texts`` known, at least until the next call."""
+        for chunk in self.passing:
+            del self[chunk]
+        new = list(set().union(*texts).difference(self))
+        self.passing = new[max(0, CACHED_WORDS - len(self)) :]
+        if new:
+            self.update(self.function(new))

@@ -15,11 +15,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm.pieces import PieceModel, load_model
+from farebox.llm.pieces import PieceModel, load_model, portions
 from farebox.session import ship_package
 
-TEXTS_AT_ONCE = 256
-
 
 def token_counter(spark: SparkSession, model: PieceModel) -> Column:
     """A function of a text column that gives its number of tokens as long."""
@@ -31,14 +29,15 @@ def token_counter(spark: SparkSession, model: PieceModel) -> Column:
         transducer = sent.value.transducer
         known = transducer.counts
         for texts in batches:
-            out = np.zeros(len(texts), dtype=np.int64)
-            for at in range(0, len(texts), TEXTS_AT_ONCE):
-                chunks = [transducer.chunks.findall(transducer.prepared(t)) for t in texts.iloc[at : at + TEXTS_AT_ONCE]]
+            totals = []
+            for portion in portions(texts):
+                chunks = [transducer.chunks.findall(transducer.prepared(t)) for t in portion]
+                known.learn(chunks)
                 ends = list(accumulate(map(len, chunks), initial=0))
                 emitted = np.fromiter((known[c] for text in chunks for c in text), dtype=np.int64, count=ends[-1])
                 scan = np.concatenate(([0], np.cumsum(emitted)))
-                out[at : at + len(chunks)] = np.diff(scan[ends])
-            yield pd.Series(out)
+                totals.append(np.diff(scan[ends]))
+            yield pd.Series(np.concatenate(totals) if totals else np.empty(0, dtype=np.int64))
 
     return count
 

@@ -12,7 +12,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from farebox.llm import fingerprints, language_model, mixing, piece_codec, quality, token_counts, warc
+from farebox.llm import fingerprints, language_model, mixing, piece_codec, pieces, quality, token_counts, warc
 from farebox.llm.queries import piece_model
 
 ODD = [None, "", " ", "  a \n\n b", "é☃🦄 <s> </s>", "a▁b", "x" * 3000, ";\r)\r", "word " * 4000, "same", "same"]
@@ -37,6 +37,27 @@ def test_counts_and_pieces_are_those_of_the_library(docs):
     assert piece_codec.encode_pieces(docs.limit(0), piece_model()).count() == 0
 
 
+def test_words_read_together_have_the_pieces_they_have_alone(monkeypatch):
+    """Also when more words come than are kept, and for words too long to be read with others."""
+    monkeypatch.setattr(pieces, "CACHED_WORDS", 50)
+    transducer, draw = pieces.load_model(piece_model()).transducer, np.random.default_rng(5)
+    library = sentencepiece.SentencePieceProcessor(model_file=piece_model())
+    for _ in range(4):
+        words = [" " + "".join(draw.choice(list("aeinrstéß日ᚠ😀."), draw.integers(1, 60))) for _ in range(300)]
+        transducer.ids.learn([words, words[:9]])
+        transducer.counts.learn([words])
+        for word in words:
+            ids = tuple(library.encode(word[1:]))
+            assert tuple(np.frombuffer(transducer.ids[word], dtype=np.int32)) == ids == transducer.piece_ids(word)
+            assert transducer.counts[word] == len(ids)
+
+
+def test_long_texts_are_read_in_portions(monkeypatch):
+    monkeypatch.setattr(pieces, "CHARACTERS_AT_ONCE", 5)
+    assert list(pieces.portions(["", "abc", "de", "abcdefgh", "x"])) == [["", "abc", "de"], ["abcdefgh"], ["x"]]
+    assert list(pieces.portions([])) == []
+
+
 def test_likeness_follows_the_overlap_of_shingles(spark):
     draw, rows = random.Random(5), []
     for size in (3, 20, 100, 600):
