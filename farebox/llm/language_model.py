@@ -77,11 +77,28 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def frequent_words(counts: DataFrame, most: int) -> DataFrame:
+    """About ``most`` of the most frequent words of ``counts(word, n)``, or all if there are no more.
+
+    Words are first counted by the magnitude of ``n``, so that only the words wanted leave the cluster.  The lowest
+    magnitude gives as large a share of its words as there is room for, chosen by their hashes.
+    """
+    magnitude = F.floor(16 * F.log2("n")).cast("int")
+    sizes = counts.groupBy(magnitude.alias("magnitude")).agg(F.count(F.lit(1)).alias("words")).collect()
+    room, lowest, share = most, -1, 0
+    for row in sorted(sizes, reverse=True):
+        if row["words"] > room:
+            lowest, share = row["magnitude"], 1024 * room // row["words"]
+            break
+        room -= row["words"]
+    return counts.where((magnitude > lowest) | ((magnitude == lowest) & (F.pmod("word", F.lit(1024)) < share)))
+
+
 def gather_counts(counts: DataFrame, ends: int) -> Counts:
     """What tasks need of the word counts, whose size doesn't depend on the corpus."""
     kind = F.shiftrightunsigned("word", 56).cast("int")
     sizes = {r["kind"]: r for r in counts.groupBy(kind.alias("kind")).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).collect()}
-    top = counts.orderBy(F.col("n").desc(), "word").limit(HELD_WORDS).toPandas()
+    top = frequent_words(counts, HELD_WORDS).toPandas().sort_values(["n", "word"], ascending=[False, True])
     words, n = top["word"].to_numpy(dtype=np.int64).view(np.uint64), top["n"].to_numpy(dtype=np.int64)
     classes = (words >> np.uint64(56)).astype(np.int64)
     symbols = np.where(np.arange(len(words)) < SYMBOLS, np.arange(len(words)), SYMBOLS + classes)

@@ -166,3 +166,12 @@ def test_damaged_archives_are_refused():
     assert len(list(warc.read_records(io.BytesIO(whole * 3)))) == 3
     with pytest.raises(ValueError):
         list(warc.read_records(io.BytesIO(whole + whole[: len(whole) // 2])))
+
+
+def test_frequent_words_fill_the_room_there_is(spark):
+    counts = spark.createDataFrame([(i * 7919, 1 + 1000 // (i + 1)) for i in range(5000)], "word long, n long")
+    found = {r["word"]: r["n"] for r in language_model.frequent_words(counts, 2000).collect()}
+    assert 1800 < len(found) < 2200
+    assert {r["word"] for r in counts.where("n > 1").collect()} <= found.keys()
+    assert language_model.frequent_words(counts, 5000).count() == 5000
+    assert language_model.frequent_words(counts.limit(0), 10).count() == 0
