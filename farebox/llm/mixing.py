@@ -15,7 +15,8 @@ from farebox.session import cut_lineage
 
 WORD = r"[^\x20\x09-\x0D]+"
 CYCLE = (5.0, 2.0, 1.0)
-SLICES = 4096
+#: Slices to each doubling of the key.  A slice expects at most 1/4000 of the documents of a weight, whatever the weight.
+SLICES = 1024
 
 
 def word_count(text: Column) -> Column:
@@ -30,6 +31,11 @@ def letter_share(text: Column) -> Column:
     return F.greatest(F.lit(0.05), F.coalesce(share, F.lit(0.05)))
 
 
+def least_weight(weight: Column) -> Column:
+    """The weight, or 0.0001 where it is smaller or missing."""
+    return F.greatest(F.lit(1e-4), F.coalesce(F.nanvl(weight, F.lit(0.0)), F.lit(0.0)))
+
+
 def exponential_key(identity: Column, weight: Column, seed: int) -> Column:
     """Exponential variate with rate ``weight``, drawn by hashing ``identity``: reruns agree."""
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), identity), 11) + 0.5) / F.lit(float(1 << 53))
@@ -73,6 +79,7 @@ def mix_sources(
     most: float = 3.0,
     seed: int = 17,
     row_col: str | None = None,
+    weight_col: str | None = None,
 ) -> DataFrame:
     """How much of every document the mix takes: ``doc_id, size, source, source_size, target, copies, taken``.
 
@@ -83,23 +90,28 @@ def mix_sources(
     gives an empty result.  Ids may be NULL or repeated: ``row_col`` names a column that tells rows
     apart, and the result has it too.
 
-    The keys of a source are cut into slices of like probability.  Slice totals place all
+    ``weight_col`` names the quality weights; without it the share of letters serves.  A weight below 0.0001, NULL or
+    NaN counts as 0.0001.
+
+    The keys of a source are cut into slices by their logarithm, as a weight only shifts that.  Slice totals place all
     slices but one wholly inside or outside the budget, so no task orders a whole source, however
     large.  Only ids, sizes and keys are shuffled.
     """
     row = [row_col] if row_col else []
+    weights = [F.col(weight_col).cast("double").alias("weight")] if weight_col else []
     documents = docs.select(
-        F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), F.col(text_col).alias("body"), *row
+        F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), F.col(text_col).alias("body"), *weights, *row
     )
     identity = F.struct("doc_id", F.xxhash64("body"))
+    weight = least_weight(F.col("weight")) if weight_col else letter_share(F.col("body"))
     draws = cut_lineage(
         documents.select(
             "doc_id",
             "source",
             word_count(F.col("body")).alias("size"),
-            exponential_key(identity, letter_share(F.col("body")), seed).alias("key"),
+            exponential_key(identity, weight, seed).alias("key"),
             *row,
-        ).withColumn("slice", ((1 - F.exp(-F.col("key"))) * SLICES).cast("int"))
+        ).withColumn("slice", F.floor(F.log2(F.greatest("key", F.lit(1e-300))) * SLICES))
     )
     slices = draws.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
     targets = source_targets(slices.groupBy("source").agg(F.sum("slice_size").alias("source_size")), cycle, most)

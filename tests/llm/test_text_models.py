@@ -98,6 +98,20 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mix_prefers_heavy_documents(spark):
+    """Weights are a column of the table; missing and negative ones count as the least weight."""
+    weights = [5.0, 0.5, None, float("nan"), -1.0]
+    rows = [(i, "some words", "ab"[i % 2], weights[i // 2 % 5]) for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, quality double")
+    mixed = mixing.mix_sources(docs, weight_col="quality").where("source = 'b'").collect()
+    copies = {w: [r["copies"] for r in mixed if r["doc_id"] // 2 % 5 == w] for w in range(5)}
+    assert sum(map(sum, copies.values())) == pytest.approx(mixed[0]["target"] / 2, abs=1)
+    # The budget holds all documents with a real weight; those with the least weight share what is left alike.
+    assert min(copies[0] + copies[1]) == 1
+    left = (mixed[0]["target"] / 2 - 800) / 3
+    assert all(0.7 * left < sum(copies[w]) < 1.3 * left for w in (2, 3, 4))
+
+
 def test_quality_tells_held_out_texts_apart(spark):
     draw = random.Random(7)
     good = lambda: " ".join(draw.choice(["the", "river", "flows", "under", "a", "stone", "bridge", "slowly."]) for _ in range(80))
