@@ -11,6 +11,8 @@ left by the earlier ones.  As a Spark job this becomes:
    streaming ``mapInPandas``: it holds one key's current row and only the
    rollback targets that key's commands ask for, and emits closed rows as
    soon as they close, so memory does not grow with a key's command count.
+   The log of a busy key is cut into chunks that are folded side by side
+   (``command_chunks``), so one key doesn't keep one task busy.
 3. Approvals never change versions.  They are resolved afterwards with joins
    on the surrogate key, and the last approval of each row is chosen with a
    ``max_by`` aggregate that combines map-side.
@@ -30,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.functions.keys import uuid_from
+from farebox.operators import command_chunks
 from farebox.schemas import COMMAND_COLUMNS, GOVERNED_COLUMNS, ZONE_ENTITY
 from farebox.session import cut_lineage, ensure_checkpoint_dir, ship_package
 
@@ -43,6 +46,9 @@ REQUIRED_FIELDS = {
     ROLLBACK: ("location_id", "target_version", "actor"),
 }
 
+# A key with more commands than this is folded in chunks of about this size.
+CHUNK_COMMANDS = 50_000
+
 # Outcomes of folded commands.
 CREATE, TOUCH, CHANGE, RESTORE = "create", "touch", "change", "rollback"
 
@@ -101,10 +107,11 @@ def _none(v):
 
 
 class _KeyFold:
-    """Sequential application of one key's upserts and rollbacks."""
+    """Sequential application of one key's upserts and rollbacks, or of one chunk of them."""
 
-    def __init__(self, key: int):
+    def __init__(self, key: int, chunk: int):
         self.key = key
+        self.chunk = chunk
         self.wanted: dict[int, dict | None] = {}
         self.current: dict | None = None
         self.current_count = 0
@@ -264,19 +271,19 @@ class _KeyFold:
 
 
 def fold_sorted_rows(rows: Iterable) -> Iterator[dict]:
-    """Fold rows sorted by (key, kind, order) into output events.
+    """Fold rows sorted by (key, chunk, kind, order) into output events.
 
-    Rows are named tuples with the columns of the folded stream.  Only one
-    key's state is held at a time, and the events of a command leave before the
+    Rows are named tuples with the columns of the folded stream, and a key may be
+    split into chunks that each bring the history rows they need.  Only one key's state is held at a time, and the events of a command leave before the
     next command is read.
     """
     fold: _KeyFold | None = None
     for r in rows:
-        key = int(r.key)
-        if fold is None or fold.key != key:
+        key, chunk = int(r.key), int(r.chunk)
+        if fold is None or (fold.key, fold.chunk) != (key, chunk):
             if fold is not None:
                 yield from fold.finish()
-            fold = _KeyFold(key)
+            fold = _KeyFold(key, chunk)
         kind = int(r.kind)
         if kind == _WANTED:
             fold.want(r.target_version)
@@ -329,59 +336,50 @@ def _null_field(cmd: Column) -> Column:
     return cond
 
 
-def _fold(history: DataFrame, commands: DataFrame) -> DataFrame:
-    """Shuffle history rows and commands by key, sort, and fold each key in order."""
-    stream_cols = [
-        "key", "kind", "ord", "seq", "sk_zone_id", "version", "zone_name", "borough", "service_zone",
-        "from_us", "is_current", "command", "at_us", "target_version", "actor", "reason",
-    ]
-    keys = commands.select(F.col("location_id").alias("key")).distinct()
-    wanted = (
-        commands.where(F.col("command") == ROLLBACK)
-        .select(F.col("location_id").alias("key"), "target_version")
-        .distinct()
+def _entering_history(history: DataFrame, commands: DataFrame, entity: str) -> DataFrame:
+    """The history rows that the chunks of busy keys start from, as if the earlier chunks had been written."""
+    states = command_chunks.entering_states(
+        history.join(commands.select("key").distinct(), "key", "left_semi"),
+        commands.select(
+            "key", "chunk", "seq", (F.col("command") == UPSERT).alias("is_upsert"), "at_us",
+            "zone_name", "borough", "service_zone", "target_version",
+        ),
     )
+    made = uuid_from(F.lit(entity), F.col("key"), F.col("version"), F.col("created_seq"))
+    return states.withColumn("sk_zone_id", F.when(F.col("created_seq").isNotNull(), made).otherwise(F.col("sk_zone_id"))).drop(
+        "created_seq"
+    )
+
 
-    def shaped(df: DataFrame, **cols) -> DataFrame:
-        out = []
-        for c in stream_cols:
-            out.append((cols[c] if c in cols else F.lit(None)).alias(c))
-        return df.select(*out)
+def _fold(history: DataFrame, commands: DataFrame, entity: str, split: bool) -> DataFrame:
+    """Shuffle history rows and commands by key and chunk, sort, and fold each in order.
 
-    hist = history.withColumnRenamed("zone_bk_location_id", "key").join(keys, "key", "left_semi")
+    ``commands`` has a column ``chunk``, which is above 0 for some keys only if ``split``.
+    """
+    commands = commands.select(
+        F.col("location_id").cast("int").alias("key"), "chunk", F.col("seq").cast("long"), "command",
+        _micros("at_ts").alias("at_us"), "zone_name", "borough", "service_zone",
+        F.col("target_version").cast("int"), "actor", "reason",
+    )
+    history = history.select(
+        F.col("zone_bk_location_id").cast("int").alias("key"), "sk_zone_id", F.col("version").cast("int"), "zone_name",
+        "borough", "service_zone", _micros("effective_from_ts").alias("from_us"), "is_current",
+    )
+    whole = commands.where(F.col("chunk") == 0) if split else commands
+    known = history.join(whole.select("key").distinct(), "key", "left_semi").select(
+        "*", F.lit(0).cast("long").alias("chunk"), F.col("from_us").alias("ord")
+    )
+    if split:
+        known = known.unionByName(_entering_history(history, commands.where(F.col("chunk") > 0), entity))
+    wanted = commands.where(F.col("command") == ROLLBACK).select("key", "chunk", "target_version").distinct()
     stream = (
-        shaped(
-            wanted,
-            key=F.col("key"), kind=F.lit(_WANTED), ord=F.lit(0).cast("long"),
-            target_version=F.col("target_version"),
-        )
+        commands.select("*", F.lit(_COMMAND).alias("kind"), F.col("seq").alias("ord"))
+        .unionByName(known.withColumn("kind", F.lit(_HISTORY)), allowMissingColumns=True)
         .unionByName(
-            shaped(
-                hist,
-                key=F.col("key"), kind=F.lit(_HISTORY), ord=_micros("effective_from_ts"),
-                sk_zone_id=F.col("sk_zone_id"), version=F.col("version"), zone_name=F.col("zone_name"),
-                borough=F.col("borough"), service_zone=F.col("service_zone"),
-                from_us=_micros("effective_from_ts"), is_current=F.col("is_current"),
-            )
+            wanted.select("*", F.lit(_WANTED).alias("kind"), F.lit(0).cast("long").alias("ord")), allowMissingColumns=True
         )
-        .unionByName(
-            shaped(
-                commands.withColumnRenamed("location_id", "key"),
-                key=F.col("key"), kind=F.lit(_COMMAND), ord=F.col("seq"), seq=F.col("seq"),
-                zone_name=F.col("zone_name"), borough=F.col("borough"), service_zone=F.col("service_zone"),
-                command=F.col("command"), at_us=_micros("at_ts"), target_version=F.col("target_version"),
-                actor=F.col("actor"), reason=F.col("reason"),
-            )
-        )
-    )
-    stream = stream.select(
-        F.col("key").cast("int"), F.col("kind").cast("int"), F.col("ord").cast("long"), F.col("seq").cast("long"),
-        F.col("sk_zone_id").cast("string"), F.col("version").cast("int"), F.col("zone_name").cast("string"),
-        F.col("borough").cast("string"), F.col("service_zone").cast("string"), F.col("from_us").cast("long"),
-        F.col("is_current").cast("boolean"), F.col("command").cast("string"), F.col("at_us").cast("long"),
-        F.col("target_version").cast("int"), F.col("actor").cast("string"), F.col("reason").cast("string"),
     )
-    ordered = stream.repartition("key").sortWithinPartitions("key", "kind", "ord")
+    ordered = stream.repartition("key", "chunk").sortWithinPartitions("key", "chunk", "kind", "ord")
     return ordered.mapInPandas(_fold_batches, _FOLD_SCHEMA)
 
 
@@ -390,13 +388,15 @@ def apply_commands(
     commands: DataFrame,
     kinds: Iterable[str] = ALL_COMMANDS,
     entity: str = ZONE_ENTITY,
+    chunk_commands: int = CHUNK_COMMANDS,
 ) -> GovernedResult:
     """Apply a command log to a governed history.
 
     ``kinds`` restricts which command types are read from the log (the others
     are ignored, not rejected).  Returns the whole new history, the audit rows
     to append, the rejected commands with their first failing reason, and one
-    outcome row per distinct command.
+    outcome row per distinct command.  Keys with more than ``chunk_commands``
+    commands are spread over several tasks; the result doesn't depend on it.
 
     The fold runs once, eagerly: its events are checkpointed into the shared
     checkpoint folder, which cuts the lineage (a lost executor does not force
@@ -417,7 +417,17 @@ def apply_commands(
     static_rejects = cmds.where(F.col("_static").isNotNull())
     valid = cmds.where(F.col("_static").isNull())
 
-    folded = cut_lineage(_fold(history, valid.where(F.col("command").isin(UPSERT, ROLLBACK))))
+    versioning = valid.where(F.col("command").isin(UPSERT, ROLLBACK))
+    busy = command_chunks.busy_keys(
+        commands.where(F.col("command").isin(*({UPSERT, ROLLBACK} & set(kinds)))), chunk_commands
+    )
+    split = not busy.isEmpty()
+    if split:
+        # Chunks are read twice and must find the same commands both times.
+        numbered = cut_lineage(command_chunks.number_chunks(versioning, busy))
+    else:
+        numbered = versioning.withColumn("chunk", F.lit(0).cast("long"))
+    folded = cut_lineage(_fold(history, numbered, entity, split))
 
     new_rows = folded.where(F.col("etype") == "new").select(
         uuid_from(F.lit(entity), F.col("key"), F.col("version"), F.col("seq")).alias("sk_zone_id"),
@@ -441,33 +451,30 @@ def apply_commands(
         F.col("seq").alias("_created_seq"),
         "last_seq",
     )
-    patches = folded.where(F.col("etype") == "patch").select(
-        F.col("sk").alias("sk_zone_id"),
-        F.col("to_us").alias("_p_to"),
-        F.col("is_current").alias("_p_current"),
-        F.col("updated_us").alias("_p_updated"),
-        F.col("updated_by").alias("_p_updated_by"),
-        F.col("last_seq").alias("_p_seq"),
+    # A version that stays current over several chunks is patched by each; the last patch holds.
+    patch = F.struct("to_us", "is_current", "updated_us", "updated_by", "last_seq")
+    patches = (
+        folded.where(F.col("etype") == "patch")
+        .groupBy(F.col("sk").alias("sk_zone_id"))
+        .agg(F.max_by(patch, "last_seq").alias("_patch"))
     )
-    patched = history.select(*GOVERNED_COLUMNS).join(patches, "sk_zone_id", "left")
-    has_patch = F.col("_p_seq").isNotNull()
-    existing = patched.select(
+    unpatched = history.select(
+        *GOVERNED_COLUMNS, F.lit(None).cast("long").alias("_created_seq"), F.lit(None).cast("long").alias("last_seq")
+    ).unionByName(new_rows)
+    patched_values = {
+        "effective_to_ts": _ts("_patch.to_us"),
+        "is_current": F.col("_patch.is_current"),
+        "updated_at": _ts("_patch.updated_us"),
+        "updated_by": F.col("_patch.updated_by"),
+        "last_seq": F.col("_patch.last_seq"),
+    }
+    has_patch = F.col("_patch").isNotNull()
+    rows = unpatched.join(patches, "sk_zone_id", "left").select(
         *[
-            F.when(has_patch, _ts("_p_to")).otherwise(F.col(c)).alias(c)
-            if c == "effective_to_ts"
-            else F.when(has_patch, F.col("_p_current")).otherwise(F.col(c)).alias(c)
-            if c == "is_current"
-            else F.when(has_patch, _ts("_p_updated")).otherwise(F.col(c)).alias(c)
-            if c == "updated_at"
-            else F.when(has_patch, F.col("_p_updated_by")).otherwise(F.col(c)).alias(c)
-            if c == "updated_by"
-            else F.col(c)
-            for c in GOVERNED_COLUMNS
-        ],
-        F.lit(None).cast("long").alias("_created_seq"),
-        F.col("_p_seq").alias("last_seq"),
+            F.when(has_patch, patched_values[c]).otherwise(F.col(c)).alias(c) if c in patched_values else F.col(c)
+            for c in unpatched.columns
+        ]
     )
-    rows = existing.unionByName(new_rows)
 
     # Approvals: resolve the surrogate key against every row, old or new.
     approvals = valid.where(F.col("command") == APPROVE)

@@ -1,6 +1,8 @@
 """Random command logs: the distributed fold equals the sequential model."""
 
 import datetime as dt
+import json
+import random
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -72,19 +74,40 @@ def _commands(draws):
 
 
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(command, min_size=1, max_size=25))
-def test_random_logs_match_the_model(spark, draws):
+@given(st.lists(command, min_size=1, max_size=25), st.sampled_from([1, 3, governed.CHUNK_COMMANDS]))
+def test_random_logs_match_the_model(spark, draws, chunk_commands):
+    _compare_with_model(spark, _commands(draws), chunk_commands)
+
+
+def test_busy_key_in_chunks_matches_the_model(spark):
+    # Made-up log: two thirds of the commands go to one key, mostly in order of time, with late ones and
+    # rollbacks to versions that the log itself makes.
+    rng = random.Random(5)
+    draws = [
+        {
+            "command": rng.choice(["UPSERT"] * 12 + ["ROLLBACK"]),
+            "location_id": rng.choice([2, 2, 2, 2, 5, 3]),
+            "zone_name": rng.choice(["North", "north", "South"]),
+            "service_zone": rng.choice(SERVICE),
+            "sk_zone_id": None,
+            "target_version": rng.randint(1, 900),
+            "actor": rng.choice(["a", "b"]),
+            "hour": i + rng.choice([0, 0, 0, -30, 20]),
+        }
+        for i in range(3000)
+    ]
+    _compare_with_model(spark, _commands(draws), 150)
+
+
+def _compare_with_model(spark, cmds, chunk_commands):
     hist_rows = _history_rows()
-    cmds = _commands(draws)
     hist = spark.createDataFrame([tuple(r[f.name] for f in GOVERNED_HISTORY.fields) for r in hist_rows], GOVERNED_HISTORY)
     log = spark.createDataFrame([tuple(c[f.name] for f in ZONE_COMMANDS.fields) for c in cmds], ZONE_COMMANDS)
-    result = governed.apply_commands(hist, log)
+    result = governed.apply_commands(hist, log, chunk_commands=chunk_commands)
     rows, audit, rejects, _ = apply_log(hist_rows, cmds)
     original = {r["sk_zone_id"] for r in hist_rows}
     got_hist = [r.asDict() for r in result.history.collect()]
     assert comparable_history(got_hist, original) == comparable_history(rows, original)
-    import json
-
     got_audit = [dict(r.asDict(), details=json.loads(r["details"])) for r in result.audit.collect()]
     assert comparable_audit(got_audit) == comparable_audit(audit)
     assert sorted((r["seq"], r["reject_reason"]) for r in result.rejects.collect()) == sorted(
