@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Sizes of the stored sketches: the logarithm of the number of HyperLogLog registers, and KLL's k.
+ROUTE_SKETCH, MINUTE_SKETCH = 14, 2000
 
 def distinct_locations_per_day(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct pickup locations per pickup day (HyperLogLog++), with exact trip counts."""
@@ -46,3 +48,41 @@ def heavy_hitters(clean: DataFrame, min_share: float = 0.01) -> DataFrame:
         .where(F.col("PULocationID").isNotNull() & (F.col("est_trips") >= F.col("total") * F.lit(min_share)))
         .select("PULocationID", "est_trips")
     )
+
+
+def day_summaries(clean: DataFrame) -> DataFrame:
+    """One row per pickup day from which the figures of any longer period can be put together.
+
+    ``routes`` is a HyperLogLog sketch of the pairs of pickup and dropoff location (standard error
+    0.8%) and ``minutes`` a KLL sketch of the trip minutes (rank error below 0.3%).  A day takes at
+    most about 70 KB, however many trips it has.
+    """
+    ends = [F.coalesce(F.col(c).cast("string"), F.lit("none")) for c in ("PULocationID", "DOLocationID")]
+    return clean.groupBy(F.to_date("pickup_ts").alias("pickup_date")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("total_amount").alias("revenue"),
+        F.hll_sketch_agg(F.concat_ws(">", *ends), F.lit(ROUTE_SKETCH)).alias("routes"),
+        F.kll_sketch_agg_double("trip_minutes", F.lit(MINUTE_SKETCH)).alias("minutes"),
+    )
+
+
+def period_figures(days: DataFrame) -> DataFrame:
+    """Trips, revenue, distinct routes and quantiles of trip minutes per week and month, from day summaries."""
+    periods = F.array(
+        *[
+            F.struct(F.lit(p).alias("period_type"), F.trunc("pickup_date", p).alias("period_start"))
+            for p in ("week", "month")
+        ]
+    )
+    merged = (
+        days.select("*", F.inline(periods))
+        .groupBy("period_type", "period_start")
+        .agg(
+            F.sum("trips").alias("trips"),
+            F.sum("revenue").alias("revenue"),
+            F.hll_sketch_estimate(F.hll_union_agg("routes")).alias("approx_routes"),
+            F.kll_merge_agg_double("minutes", F.lit(MINUTE_SKETCH)).alias("minutes"),
+        )
+    )
+    quantiles = [F.kll_sketch_get_quantile_double("minutes", F.lit(q / 100)).alias(f"p{q}") for q in (50, 90, 99)]
+    return merged.select("period_type", "period_start", "trips", "revenue", "approx_routes", *quantiles)

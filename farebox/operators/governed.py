@@ -273,9 +273,9 @@ class _KeyFold:
 def fold_sorted_rows(rows: Iterable) -> Iterator[dict]:
     """Fold rows sorted by (key, chunk, kind, order) into output events.
 
-    Rows are named tuples with the columns of the folded stream, and a key may be
-    split into chunks that each bring the history rows they need.  Only one key's state is held at a time, and the events of a command leave before the
-    next command is read.
+    Rows are named tuples with the columns of the folded stream.  A key may be split
+    into chunks, each with the history rows it needs.  Only one chunk's state is held
+    at a time, and the events of a command leave before the next command is read.
     """
     fold: _KeyFold | None = None
     for r in rows:

@@ -110,14 +110,14 @@ def test_upsert_outcomes_match_sequential_model(spark, data_root, table_set):
 
 
 def test_events_leave_before_a_key_ends():
-    fields = "key kind command seq at_us actor reason zone_name borough service_zone target_version"
+    fields = "key chunk kind command seq at_us actor reason zone_name borough service_zone target_version"
     row = namedtuple("row", fields)
     read = []
 
     def log():
         for i in range(100):
             read.append(i)
-            yield row(5, 2, "UPSERT", i, i, "a", "r", f"name {i}", "b", None, None)
+            yield row(5, 0, 2, "UPSERT", i, i, "a", "r", f"name {i}", "b", None, None)
 
     next(governed.fold_sorted_rows(log()))
     assert len(read) <= 2

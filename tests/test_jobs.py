@@ -105,6 +105,30 @@ def test_watermark_drops_records_later_than_the_delay(spark, scratch):
     assert [r["pickup_ts"].year for r in spark.read.parquet(side.sink).collect()] == [dt.datetime.now().year + 5]
 
 
+def test_replayed_feed_is_judged_by_its_own_dates(spark, scratch):
+    # Made-up feed of two days in 2024 with one pickup misdated to 2025, which comes in the first file.
+    def raw(pickup):
+        return (1, str(pickup), "2024-03-10 23:59:00", 1, 1.0, 1, 1, 2, 1, 5.0, 1.0, 0.0, 6.0)
+
+    start = dt.datetime(2024, 3, 10)
+    pickups = [start + dt.timedelta(minutes=30 * i) for i in range(96)]
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    paths = tstream.StreamPaths(f"{scratch}/sink", f"{scratch}/ck")
+    feed = spark.createDataFrame([raw(p) for p in [*pickups, dt.datetime(2025, 6, 1)]], RAW_TRIPS)
+    end = tstream.feed_end(feed)
+    assert end == dt.datetime(2024, 3, 12)
+    for name, part in (("a", [*pickups[:48], dt.datetime(2025, 6, 1)]), ("b", pickups[48:])):
+        spark.createDataFrame([raw(p) for p in part], RAW_TRIPS).coalesce(1).write.parquet(f"{scratch}/staging_{name}")
+        (file,) = [f for f in os.listdir(f"{scratch}/staging_{name}") if f.endswith(".parquet")]
+        os.rename(f"{scratch}/staging_{name}/{file}", f"{landing}/taxi_trips_raw_{name}.parquet")
+        tstream.start_watermarked_hourly(tstream.raw_trip_stream(spark, landing), paths, "2 hours", end=end).awaitTermination()
+    emitted = {r["window_start"]: r["pickups"] for r in spark.read.parquet(paths.sink).collect()}
+    # The newest pickup is 23:30 on the second day, so hours that end by 21:30 are closed, each with both pickups.
+    assert emitted == {start + dt.timedelta(hours=h): 2 for h in range(45)}
+    assert tstream.feed_end(feed.limit(0)) is None
+
+
 def test_snapshot_refresh_resumes_and_refuses_older_days(spark, small_dir, scratch):
     lookup = os.path.join(small_dir, "zone_lookup_raw.parquet")
     dates = zone_snapshots.lookup_dates(spark.read.parquet(lookup))
