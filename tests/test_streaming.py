@@ -2,9 +2,11 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from farebox.operators import enrich, governed, trips
+from farebox.plans import streams
 from farebox.sources.tables import read_table
 from farebox.streaming import commands as cstream
 from farebox.streaming import trips as tstream
@@ -95,3 +97,19 @@ def test_command_stream_equals_batch_job_and_skips_redeliveries(spark, small_dir
     audit = spark.read.parquet(f"{out}/audit")
     assert audit.count() == audit.select("audit_id").distinct().count() == batch.audit.count()
 
+
+
+@pytest.mark.parametrize(
+    "plan",
+    [
+        streams.trips_stream_dedup,
+        streams.commands_stream_apply,
+    ],
+)
+def test_a_table_stored_as_a_folder_of_files_streams_like_one_file(spark, small_dir, scratch, plan):
+    for name in ("taxi_trips_raw", "zone_commands", "zone_history", "zone_crosswalk", "zone_golden"):
+        read_table(spark, small_dir, name).repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    parts, whole = plan(spark, scratch), plan(spark, small_dir)
+    if "revenue" in whole.columns:  # sums of doubles depend on the order of rows
+        parts, whole = (x.withColumn("revenue", F.round("revenue", 4)) for x in (parts, whole))
+    assert not whole.isEmpty() and _same(parts, whole)
