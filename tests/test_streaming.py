@@ -107,6 +107,7 @@ def test_command_stream_equals_batch_job_and_skips_redeliveries(spark, small_dir
         streams.trips_stream_enrich,
         streams.trips_stream_quality,
         streams.trips_stream_watermarked_hourly,
+        streams.trips_stream_zone_hourly,
     ],
 )
 def test_a_table_stored_as_a_folder_of_files_streams_like_one_file(spark, small_dir, scratch, plan):
