@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.llm.arrays import SEGMENTS, segments, summed
-from farebox.llm.graph import connected_components
+from farebox.llm.graph import connected_components, roots
 from farebox.llm.words import word_hashes
 from farebox.session import cut_lineage, ship_package
 
@@ -259,8 +259,10 @@ def _families(sets: DataFrame, comparison: Comparison) -> DataFrame:
         groups, nodes = Groups(starts, len(frame)), frame["node"].to_numpy()
         groups.merge_all(comparison.near(frame["size"].to_numpy(), frame["mark"].tolist(), groups))
         a, b = groups.links()
+        # The same sets meet at many hashes, so that few of these links are left when they are joined up here.
+        a, b = roots(nodes[a], nodes[b])
         if len(a):
-            yield pd.DataFrame({"a": nodes[a], "b": nodes[b]}).drop_duplicates()
+            yield pd.DataFrame({"a": a, "b": b})
 
     keys = ["hash", "low", "high"]
     blocks = tiled.join(sets.select("node", "size", "mark"), "node").repartition(*keys).sortWithinPartitions(*keys)

@@ -19,8 +19,9 @@ from farebox.llm.near_sets import KEPT, Comparison, Groups, Pairs, least_shared,
 NOTHING = np.uint64(2**64 - 1)
 SMALL_BLOCK = 32
 PAIRS_AT_ONCE = 1 << 14
-#: Retained values are marked in that many 64-bit words, for the first look at sets that meet.
-WORDS = 4
+#: Retained values are marked in that many 64-bit words, for the first look at sets that meet.  With fewer, unrelated
+#: sets share enough bits by chance to form families, whose texts are then compared for nothing.
+WORDS = 16
 
 
 class Sketches(Comparison):

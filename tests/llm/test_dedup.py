@@ -167,3 +167,12 @@ def test_one_document_of_each_group_is_kept(spark):
 
 def test_the_hash_of_an_empty_text(spark):
     assert hashlib.sha256(b"").hexdigest() in {r["text_sha256"] for r in exact_dedup.exact_duplicates(frame(spark, [(1, None)])).collect()}
+
+
+def test_marks_tell_unrelated_sets_apart():
+    draw = np.random.default_rng(7)
+    items = [np.sort(draw.integers(0, 2**64, 300, dtype=np.uint64)) for _ in range(400)]
+    starts, sizes = np.arange(0, 300 * 401, 300), np.full(400, 300)
+    comparison, groups = sketch_join.Sketches(80), near_sets.Groups(np.zeros(1, np.int64), 400)
+    marks = comparison.marks(np.concatenate(items), starts)
+    assert sum(len(a) for a, _ in comparison.near(sizes, marks, groups)) == 0
