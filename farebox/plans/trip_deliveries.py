@@ -2,13 +2,13 @@
 
 Below the folder of a load, each run writes to folders of its own, named ``delivery=<id>``:
 
-* ``records``: the distinct staged rows taken, by pickup month, each with a 128-bit key and the rules it fails
+* ``records``: the distinct staged rows taken, by pickup month, with the rules they fail
 * ``trips``: the enriched trips, by pickup day
 * ``quarantine``: the rows that fail a cleaning rule
 
 A delivery counts once its row is in ``manifest``, the last thing a run writes.  What a stopped run has left is never
-read, so that readers see whole deliveries and the run can be repeated.  The keys in ``records`` tell copies of
-earlier rows; raw files of earlier deliveries aren't needed again.  Loads of one folder must not run at the same time.
+read, so that readers see whole deliveries and the run can be repeated.  128-bit keys made from ``records`` tell copies
+of earlier rows; raw files of earlier deliveries aren't needed again.  Loads of one folder must not run at the same time.
 """
 
 from __future__ import annotations
@@ -32,13 +32,17 @@ from farebox.sources.tables import read_declared, read_table, table_path
 FIRST_DAY, LAST_DAY = dt.date(2009, 1, 1), dt.date(2029, 12, 31)
 _MANIFEST = "delivery string, source string, records long"
 _KEY = ["key_high", "key_low"]
+#: About so many records are compared and sorted in one task, however large the delivery.
+RECORDS_IN_TASK = 400_000
+# The locations spread records without times.
+_BY_TIME = ["pickup_ts", "dropoff_ts", "PULocationID", "DOLocationID"]
 _STAGED = (
     "VendorID int, pickup_ts timestamp_ntz, dropoff_ts timestamp_ntz, passenger_count long, trip_distance double, RatecodeID long, "
     "PULocationID int, DOLocationID int, payment_type long, fare_amount double, tip_amount double, tolls_amount double, total_amount double"
 )
 _ZONES = "pickup_zone string, pickup_borough string, dropoff_zone string, dropoff_borough string"
 _TABLES = {
-    "records": f"{_STAGED}, key_high long, key_low long, failed_rules array<string>, delivery string, pickup_month string",
+    "records": f"{_STAGED}, failed_rules array<string>, delivery string, pickup_month string",
     "trips": f"{_STAGED}, trip_minutes double, {_ZONES}, delivery string, pickup_day date",
     "quarantine": f"{_STAGED}, failed_rules array<string>, delivery string",
 }
@@ -72,25 +76,33 @@ def load_delivery_job(spark: SparkSession, raw_path: str, crosswalk: DataFrame,
     A row is a copy if its 13 staged columns equal those of a row taken before, from this or an earlier delivery.
     A delivery without new rows leaves no trace.
     """
-    staged = trips.stage_trips(read_declared(spark, raw_path, RAW_TRIPS))
+    raw = read_declared(spark, raw_path, RAW_TRIPS)
+    staged = trips.stage_trips(raw)
     month = F.date_format("pickup_ts", "yyyy-MM")
-    fresh = trips.dedup_trips(staged).select("*", *record_key(), month.alias("pickup_month"))
-    # A copy has the same pickup, so that only the months of this delivery are compared.
-    months = [r[0] for r in staged.select(month).distinct().collect()]
-    same_month = F.coalesce(F.col("pickup_month").isin([m for m in months if m]), F.lit(None in months))
-    fresh = fresh.join(_committed(spark, out_dir, "records").where(same_month).select(*_KEY), _KEY, "left_anti")
+    fresh = staged
+    if sinks.path_exists(spark, f"{out_dir}/manifest"):
+        # A copy has the same pickup, so that only the months of this delivery are compared.
+        months = [r[0] for r in staged.select(month).distinct().collect()]
+        same_month = F.coalesce(F.col("pickup_month").isin([m for m in months if m]), F.lit(None in months))
+        known = _committed(spark, out_dir, "records").where(same_month).select(*record_key())
+        fresh = staged.select("*", *record_key()).join(known, _KEY, "left_anti")
+    # One shuffle brings copies together and gives each task a stretch of time, and so few months to write.
+    stretches = raw.count() // RECORDS_IN_TASK + 1
+    distinct = fresh.select(*STAGED_COLUMNS).repartitionByRange(stretches, *_BY_TIME).distinct()
     delivery = uuid.uuid4().hex
     records = f"{out_dir}/records/delivery={delivery}"
-    marked = fresh.select(*STAGED_COLUMNS, *_KEY, failed_rule_names(TRIP_RULES).alias("failed_rules"), "pickup_month")
-    marked.hint("rebalance", "pickup_month").write.partitionBy("pickup_month").parquet(records)
+    marked = distinct.select("*", failed_rule_names(TRIP_RULES).alias("failed_rules"), month.alias("pickup_month"))
+    marked.write.partitionBy("pickup_month").parquet(records)
     taken = spark.read.schema(marked.schema).parquet(records)
     count = taken.count()
     if not count:
         return 0
-    passed = taken.where(F.size("failed_rules") == 0).select(*STAGED_COLUMNS, minutes_between("pickup_ts", "dropoff_ts").alias("trip_minutes"))
+    passed = taken.where(F.size("failed_rules") == 0).select(*STAGED_COLUMNS, pickup_day().alias("pickup_day"))
+    # Days are brought together before the trips get their zone names, which would double what is shuffled.
+    by_day = passed.hint("rebalance", "pickup_day").withColumn("trip_minutes", minutes_between("pickup_ts", "dropoff_ts"))
     zones = enrich.bounded_broadcast(enrich.resolve_golden(crosswalk, golden))
-    enriched = enrich.enrich_trips(passed, zones).withColumn("pickup_day", pickup_day())
-    enriched.hint("rebalance", "pickup_day").write.partitionBy("pickup_day").parquet(f"{out_dir}/trips/delivery={delivery}")
+    enriched = enrich.enrich_trips(by_day, zones).withColumn("pickup_day", pickup_day())
+    enriched.write.partitionBy("pickup_day").parquet(f"{out_dir}/trips/delivery={delivery}")
     failed = taken.where(F.size("failed_rules") > 0).select(*STAGED_COLUMNS, "failed_rules")
     failed.write.parquet(f"{out_dir}/quarantine/delivery={delivery}")
     sinks.append(spark.createDataFrame([(delivery, raw_path, count)], _MANIFEST), f"{out_dir}/manifest")

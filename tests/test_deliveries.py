@@ -79,3 +79,14 @@ def test_records_that_differ_in_which_value_is_missing_have_other_keys(spark):
     df = spark.createDataFrame([tuple(r[c] for c in STAGED_COLUMNS) for r in made], loads._STAGED)
     keys = [tuple(r) for r in df.select(*loads.record_key()).collect()]
     assert len(set(keys[:3])) == 3 and keys[2] == keys[3]
+
+
+def test_each_task_writes_a_stretch_of_time(spark, feed, scratch, monkeypatch):
+    """The records of a delivery are shuffled once, by time, so that they have few files for each month."""
+    raw, *zones = feed
+    raw.write.parquet(f"{scratch}/raw")
+    monkeypatch.setattr(loads, "RECORDS_IN_TASK", raw.count() // 8)
+    loads.load_delivery_job(spark, f"{scratch}/raw", *zones, f"{scratch}/load")
+    files = spark.read.parquet(f"{scratch}/load/records").where("pickup_ts IS NOT NULL").groupBy(F.input_file_name())
+    spans = sorted((r[1], r[2]) for r in files.agg(F.min("pickup_ts"), F.max("pickup_ts")).collect())
+    assert len(spans) >= 8 and all(a[1] <= b[0] for a, b in zip(spans, spans[1:], strict=False))
