@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions.rules import TIME_ORDER
 from farebox.operators import enrich, quality, trips
-from farebox.schemas import RAW_TRIPS, ZONE_CROSSWALK, ZONE_GOLDEN
+from farebox.schemas import RAW_TRIPS, STAGED_COLUMNS, ZONE_CROSSWALK, ZONE_GOLDEN
 
 
 def raw(spark, rows):
@@ -111,3 +111,15 @@ def test_point_in_time_day_buckets_match_the_broadcast_join(spark, odd_dir):
     broadcast = enrich.point_in_time_enrich(clean, hist)
     bucketed = enrich.point_in_time_enrich(clean, hist, max_rows=0)
     assert bucketed.exceptAll(broadcast).count() == 0 and broadcast.exceptAll(bucketed).count() == 0
+
+
+def test_records_are_counted_where_their_copies_are_together(spark):
+    """Records are shuffled as they are, so that no task holds the differing records of a whole file."""
+    # Made-up trips: 40 records, each three times, once with the other zero.
+    known = {"PULocationID": F.col("id") % 40, "trip_distance": F.when(F.col("id") < 40, -0.0).otherwise(0.0)}
+    staged = spark.range(120).select(*[known.get(c, F.when(F.col("id") < 0, 1)).alias(c) for c in STAGED_COLUMNS])
+    groups = trips.duplicate_groups(staged)
+    assert [r["copies"] for r in groups.collect()] == [3] * 40 and trips.dedup_trips(staged).count() == 40
+    for df in (groups, trips.dedup_trips(staged)):
+        before, after = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1].split("Exchange")
+        assert "Aggregate" in before and "Aggregate" not in after
