@@ -8,10 +8,13 @@ the model's encoding.
 
 from __future__ import annotations
 
+import json
+from base64 import b64encode
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,38 +23,41 @@ from farebox.session import ship_package
 
 
 def encoder(spark: SparkSession, model: PieceModel) -> Column:
-    """A function of a text column that gives its piece ids."""
+    """A function of a text column that gives its piece ids.
+
+    Of a batch only one portion of texts at a time is held as Python strings.
+    """
     ship_package(spark)
     sent = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<int>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         transducer = sent.value.transducer
         known = transducer.ids
         for texts in batches:
-            for portion in portions(texts):
+            for portion in portions(t.as_py() for t in texts):
                 chunks = [transducer.chunks.findall(transducer.prepared(t)) for t in portion]
                 known.learn(chunks)
-                yield pd.Series([np.frombuffer(b"".join(map(known.__getitem__, c)), dtype=np.int32) for c in chunks])
+                ids = [b"".join(map(known.__getitem__, c)) for c in chunks]
+                ends = pa.array(accumulate((len(x) // 4 for x in ids), initial=0), pa.int32())
+                yield pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(ids), dtype=np.int32)))
 
     return encode
 
 
-def decoder(spark: SparkSession, model: PieceModel) -> Column:
-    """A function of a column of piece ids that gives their text."""
-    sent = spark.sparkContext.broadcast(model)
+def piece_texts(model: PieceModel) -> Column:
+    """The text of every piece as a constant array; the pieces of single bytes are parts of characters."""
+    table = [p.encode() for p in model.pieces]
+    for value, i in enumerate(model.byte_ids):
+        table[i] = bytes([value])
+    return F.from_json(F.lit(json.dumps([b64encode(t).decode() for t in table])), "array<binary>").cast("array<string>")
 
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model = sent.value
-        table = [p.encode() for p in model.pieces]
-        for value, i in enumerate(model.byte_ids):
-            table[i] = bytes([value])
-        for rows in batches:
-            texts = (b"".join(map(table.__getitem__, ids.tolist())).decode("utf-8", "replace") for ids in rows)
-            yield pd.Series([t[1:] if model.leading_blank else t for t in texts], dtype=object)
 
-    return decode
+def decoded(ids: Column, model: PieceModel) -> Column:
+    """The text of a column of piece ids."""
+    table = piece_texts(model)
+    text = F.make_valid_utf8(F.array_join(F.transform(ids, lambda i: F.element_at(table, i + 1)), ""))
+    return F.substring(text, 2, 2**31 - 1) if model.leading_blank else text
 
 
 def encode_pieces(docs: DataFrame, model_path: str, text_col: str = "text") -> DataFrame:
@@ -72,4 +78,4 @@ def decode_pieces(docs: DataFrame, model_path: str, ids_col: str = "piece_ids",
     NULL ids count as none.
     """
     ids = F.coalesce(F.col(ids_col), F.array().cast("array<int>"))
-    return docs.withColumn(name, decoder(docs.sparkSession, load_model(model_path))(ids))
+    return docs.withColumn(name, decoded(ids, load_model(model_path)))

@@ -24,7 +24,7 @@ from farebox.llm.word_paths import GAP, LONGEST_WORD, WordPaths
 
 BLANK = "▁"
 CACHED_ARCS = 500_000
-CACHED_WORDS = 250_000
+CACHED_WORDS = 100_000
 CACHED_WAYS = 200_000
 #: Texts are read together up to so many characters, so that a worker holds few chunks at a time.
 CHARACTERS_AT_ONCE = 1 << 19

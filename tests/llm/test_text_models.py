@@ -37,6 +37,12 @@ def test_counts_and_pieces_are_those_of_the_library(docs):
     assert piece_codec.encode_pieces(docs.limit(0), piece_model()).count() == 0
 
 
+def test_only_encoding_needs_python(docs):
+    """A second Python worker beside every encoding one would double the memory they take."""
+    coded = piece_codec.decode_pieces(piece_codec.encode_pieces(docs, piece_model()), piece_model())
+    assert coded._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_words_read_together_have_the_pieces_they_have_alone(monkeypatch):
     """Also when more words come than are kept, and for words too long to be read with others."""
     monkeypatch.setattr(pieces, "CACHED_WORDS", 50)
