@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,8 @@ from farebox.session import ship_package
 DICTIONARY_BYTES = 65_536
 SAMPLE_BYTES = 1024
 LEVEL = 3
+#: A worker holds so many texts as Python strings at a time.
+TEXTS_AT_ONCE = 1000
 
 
 @dataclass(frozen=True)
@@ -97,12 +99,14 @@ def quality_score(docs: DataFrame, model: QualityModel) -> Column:
     ship_package(docs.sparkSession)
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         m = sent.value
-        for texts in batches:
-            x = size_differences([(t or "").encode() for t in texts], m.good, m.bad)
-            yield pd.Series(1 / (1 + np.exp(-np.clip(m.slope * x + m.offset, -30, 30))))
+        for batch in batches:
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                texts = batch.slice(at, TEXTS_AT_ONCE).to_pylist()
+                x = size_differences([(t or "").encode() for t in texts], m.good, m.bad)
+                yield pa.array(1 / (1 + np.exp(-np.clip(m.slope * x + m.offset, -30, 30))))
 
     return score
 

@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -43,6 +44,12 @@ def test_only_encoding_needs_python(docs):
     assert coded._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
 
 
+def test_quality_is_scored_in_portions(docs, monkeypatch):
+    monkeypatch.setattr(quality, "TEXTS_AT_ONCE", 2)
+    score = quality.quality_score(docs, quality.QualityModel(b"good text", b"poor text", 1.0, 0.0)).func
+    assert [len(x) for x in score(iter([pa.array(["a", None, "c"])]))] == [2, 1]
+
+
 def test_words_read_together_have_the_pieces_they_have_alone(monkeypatch):
     """Also when more words come than are kept, and for words too long to be read with others."""
     monkeypatch.setattr(pieces, "CACHED_WORDS", 50)
