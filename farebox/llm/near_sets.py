@@ -269,8 +269,8 @@ def _families(sets: DataFrame, comparison: Comparison) -> DataFrame:
     return connected_components(blocks.mapInPandas(_whole_groups(keys, compare), "a long, b long"))
 
 
-def _one_of(rows: DataFrame, column: str) -> Column:
-    """A function that tells values which can't be in ``rows``, by marks of fixed size, to spare them the join."""
+def _marked(rows: DataFrame, column: str) -> np.ndarray:
+    """Marks of fixed size, by the value modulo ``COUNTERS``, that tell values which can't be in ``rows``."""
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks = np.zeros(COUNTERS, dtype=np.uint8)
@@ -278,14 +278,7 @@ def _one_of(rows: DataFrame, column: str) -> Column:
             marks[batch.column(0).to_numpy() % COUNTERS] = 1
         yield segments(marks, SEGMENT)
 
-    marks = summed(rows.select(column).mapInArrow(mark, SEGMENTS), np.uint8, COUNTERS, SEGMENT) > 0
-    sent = rows.sparkSession.sparkContext.broadcast(marks)
-
-    @F.pandas_udf("boolean")
-    def may_be(values: pd.Series) -> pd.Series:
-        return pd.Series(sent.value[values.to_numpy() % COUNTERS])
-
-    return may_be
+    return summed(rows.select(column).mapInArrow(mark, SEGMENTS), np.uint8, COUNTERS, SEGMENT) > 0
 
 
 def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -320,15 +313,18 @@ def _links(docs: DataFrame, signatures: DataFrame, families: DataFrame, width: i
     )
     chunks = chosen.groupBy("root").agg(F.ceil(F.sum("size") / CHUNK_SHINGLES).alias("chunks"))
     chosen = cut_lineage(chosen.join(chunks, "root").select("node", "root", "chunks", "row.*"))
+    marks = docs.sparkSession.sparkContext.broadcast(_marked(chosen, "text_hash"))
 
+    # Texts that can't be chosen are spared the join here: a filter of its own would keep a second Python worker in every task.
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor(level=1)
         for batch in _slices(batches):
+            batch = batch.filter(pa.array(marks.value[batch.column("text_hash").to_numpy() % COUNTERS]))
             packed = pa.array([packer.compress(x.encode()) for x in batch.column("text").to_pylist()], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), packed], names=["_id", "_hash", "packed"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    packed = docs.where(_one_of(chosen, "text_hash")(F.col("text_hash"))).mapInArrow(pack, f"_id {kind}, _hash long, packed binary")
+    packed = docs.mapInArrow(pack, f"_id {kind}, _hash long, packed binary")
     own = packed.join(chosen, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")))
 
     def compare(frame: pd.DataFrame, starts: np.ndarray) -> Iterator[pd.DataFrame]:

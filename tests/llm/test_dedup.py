@@ -158,6 +158,21 @@ def test_linking_an_empty_table(spark, operator):
     assert operator(frame(spark, [])).count() == 0
 
 
+def test_linking_keeps_one_python_worker_in_each_task(spark, monkeypatch):
+    """Workers outlive their task with the memory they took, so that a second one burdens all later jobs."""
+    plans = []
+
+    def components(links):
+        plans.append(links._jdf.queryExecution().executedPlan().toString())
+        return connected_components(links)
+
+    monkeypatch.setattr(near_sets, "connected_components", components)
+    text = " ".join(map(str, range(40)))
+    linked_rows = ngram_join.link_documents(frame(spark, [(1, text), (2, text + " more"), (3, "unlike both")])).collect()
+    assert {r["doc_id"]: r["component_id"] for r in linked_rows} == {1: 1, 2: 1, 3: 3}
+    assert max(len(re.findall("MapIn|EvalPython", stage)) for plan in plans for stage in plan.split("Exchange")) == 1
+
+
 def test_one_document_of_each_group_is_kept(spark):
     text = " ".join(f"river{i}" for i in range(40))
     rows = [(4, text), (2, text + " end"), (9, "other words"), (7, ""), (8, None), (None, text), (None, "no id here")]
